@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.operators import business as biz
-from ratingscope.operators import ranking, ratings, reports, reviewers
-from ratingscope.plans import tasks
+from ratingscope.operators import feed, quality, ranking, ratings, reports, reviewers, stats
+from ratingscope.plans import batch, tasks
 from ratingscope.session import new_run_dir
 from ratingscope.sources import sinks
 from ratingscope.sources.tables import Tables
@@ -186,3 +186,168 @@ def yearly_category_leaders(spark: SparkSession, root: str) -> DataFrame:
 def category_leaders_min_reviews(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ranking.category_leaders_min_reviews(t.business, t.review, t.users)
+
+
+def stage_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish Task 1's four intermediate tables under a fresh folder and count them back."""
+    t = Tables(spark, root)
+    return batch.stage_tables(spark, t.business, t.review, t.users, new_run_dir(spark, "stage_tables"))
+
+
+def record_completeness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.record_completeness(t.business, t.review, t.users)
+
+
+def state_category_series(spark: SparkSession, root: str) -> DataFrame:
+    """All states' ranked category means, also written as CSV one folder per state."""
+    out = new_run_dir(spark, "state_category_series")
+    series = reports.state_category_series(Tables(spark, root).business)
+    series.write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    (rows.repartition("State").write.partitionBy("State")
+     .option("header", True).option("escape", '"').csv(f"{out}/by_state"))
+    return rows
+
+
+def report_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The wide top-states table written as CSV with a header and read back."""
+    wide = reports.top_states_wide(Tables(spark, root).business)
+    out = new_run_dir(spark, "report_csv_round_trip")
+    sinks.write_csv_table(wide, out)
+    return sinks.read_csv_table(spark, out, wide.schema)
+
+
+def parse_review_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.parse_review_feed(Tables(spark, root).feed_lines)
+
+
+def parse_business_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.parse_business_feed(Tables(spark, root).feed_lines)
+
+
+def parse_user_feed(spark: SparkSession, root: str) -> DataFrame:
+    return feed.parse_user_feed(Tables(spark, root).feed_lines)
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unreadable lines, also written to their own table."""
+    out = new_run_dir(spark, "feed_quarantine")
+    feed.feed_quarantine(Tables(spark, root).feed_lines).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def feed_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    return batch.feed_ingest_batch(spark, Tables(spark, root).feed_lines,
+                                   new_run_dir(spark, "feed_ingest_batch"))
+
+
+def _write_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    out = new_run_dir(spark, name)
+    df.write.parquet(out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
+def upsert_business_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _write_and_read(spark, "upsert_business_from_feed",
+                           feed.upsert_business_from_feed(t.business, t.feed_lines))
+
+
+def upsert_users_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _write_and_read(spark, "upsert_users_from_feed",
+                           feed.upsert_users_from_feed(t.users, t.feed_lines))
+
+
+def merge_review_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _write_and_read(spark, "merge_review_feed", feed.merge_review_feed(t.review, t.feed_lines))
+
+
+def late_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_review_lines(Tables(spark, root).feed_lines)
+
+
+def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _write_and_read(spark, "dedupe_reviews", quality.dedupe_reviews(Tables(spark, root).review))
+
+
+def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_reviews(t.review, t.business, t.users)
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.data_quality_summary(t.business, t.review, t.users)
+
+
+def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return batch.daily_batch_run(spark, t.business, t.review, t.users,
+                                 new_run_dir(spark, "daily_batch_run"))
+
+
+def refresh_leaders_after_feed(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return batch.refresh_leaders_after_feed(spark, t.business, t.review, t.users, t.feed_lines,
+                                            new_run_dir(spark, "refresh_leaders_after_feed"))
+
+
+def distinct_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
+    return stats.distinct_reviewers_per_business(Tables(spark, root).review)
+
+
+def business_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.business_review_stats(t.review, t.users)
+
+
+def user_review_activity(spark: SparkSession, root: str) -> DataFrame:
+    return stats.user_review_activity(Tables(spark, root).review)
+
+
+def reviewer_declared_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.reviewer_declared_vs_actual(t.users, t.review)
+
+
+def business_listed_vs_trusted_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.business_listed_vs_trusted_gap(t.business, t.review, t.users)
+
+
+def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return stats.category_cooccurrence(Tables(spark, root).business)
+
+
+def rating_histogram_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.rating_histogram_by_category(t.business, t.review)
+
+
+def yearly_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.yearly_category_trend(t.business, t.review, t.users)
+
+
+def business_yearly_change(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return stats.business_yearly_change(t.review, t.users)
+
+
+def business_cumulative_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return stats.business_cumulative_reviews(Tables(spark, root).review)
+
+
+def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    return stats.monthly_review_volume(Tables(spark, root).review)
+
+
+def state_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return stats.state_category_rollup(Tables(spark, root).business)
+
+
+def category_state_spread(spark: SparkSession, root: str) -> DataFrame:
+    return stats.category_state_spread(Tables(spark, root).business)
