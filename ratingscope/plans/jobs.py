@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.operators import business as biz
-from ratingscope.operators import feed, quality, ranking, ratings, reports, reviewers, stats
+from ratingscope.operators import approx, feed, graph, models, quality, ranking, ratings, reports, reviewers, stats
 from ratingscope.plans import batch, tasks
-from ratingscope.session import new_run_dir
+from ratingscope.session import new_run_dir, shared_root
 from ratingscope.sources import sinks
 from ratingscope.sources.tables import Tables
 
@@ -351,3 +351,41 @@ def state_category_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def category_state_spread(spark: SparkSession, root: str) -> DataFrame:
     return stats.category_state_spread(Tables(spark, root).business)
+
+
+def approx_distinct_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_reviewers_per_business(Tables(spark, root).review)
+
+
+def approx_category_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return approx.approx_category_star_quantiles(t.business, t.review, t.users)
+
+
+def approx_heavy_hitter_businesses(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_heavy_hitter_businesses(Tables(spark, root).review)
+
+
+def sample_reviews_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_reviews_by_year(Tables(spark, root).review)
+
+
+def approx_trusted_review_filter(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return approx.approx_trusted_review_filter(t.review, t.users)
+
+
+def reviewer_business_components(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    return graph.reviewer_business_components(Tables(spark, root).review)
+
+
+def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
+    shared_root(spark)
+    t = Tables(spark, root)
+    return models.rating_matrix_factorization(t.review, t.users)
+
+
+def review_star_regression(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.review_star_regression(t.review, t.users, t.business)
