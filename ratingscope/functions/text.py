@@ -8,35 +8,43 @@ from pyspark.sql import functions as F
 # Characters that force a report field into double quotes.
 _NEEDS_QUOTES = '[,"\r\n]'
 
-# Java-style scientific notation as produced by casting a float to string.
-_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+# Scientific notation as printed by ``%.Ne``: sign, lead digit, fraction, exponent.
+_SCIENTIFIC = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
+
+# A 32-bit float needs at most 9 significant digits to round-trip.
+_MAX_DIGITS = 9
 
 
 def float32_text(x: Column) -> Column:
     """Shortest decimal that reads back as the same 32-bit float.
 
     At least one digit follows the point and there is never an exponent, so
-    13/3 prints as ``4.3333335`` and 4 as ``4.0``.  Spark's float-to-string
-    cast already yields the shortest digits; values outside [1e-3, 1e7) come
-    back in scientific form and are re-laid-out in plain notation here.
+    13/3 prints as ``4.3333335`` and 4 as ``4.0``.  The value is formatted
+    with 1 to 9 significant digits and the first rendering that reads back
+    as the same float is laid out in plain notation; NaN and infinities keep
+    their names.
     """
-    s = x.cast("float").cast("string")
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    raw_digits = F.concat(F.regexp_extract(s, _SCIENTIFIC, 2), F.regexp_extract(s, _SCIENTIFIC, 3))
+    f = x.cast("float")
+    exact = f.cast("double")
+    candidates = [F.format_string(f"%.{p}e", exact) for p in range(_MAX_DIGITS)]
+    sci = F.coalesce(*[F.when(c.cast("float") == f, c) for c in candidates])
+    sign = F.regexp_extract(sci, _SCIENTIFIC, 1)
+    raw_digits = F.concat(F.regexp_extract(sci, _SCIENTIFIC, 2), F.regexp_extract(sci, _SCIENTIFIC, 3))
     stripped = F.regexp_replace(raw_digits, "0+$", "")
     digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
     # Digits before the decimal point once the exponent is applied.
-    point = F.regexp_extract(s, _SCIENTIFIC, 4).cast("int") + 1
+    point = F.regexp_extract(sci, _SCIENTIFIC, 4).cast("int") + 1
     n = F.length(digits)
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
     large = F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    middle = F.concat(F.substring(digits, 1, point), F.lit("."),
-                      F.substr(digits, point + 1))
-    plain = (F.when(point <= 0, small)
+    middle = F.concat(F.substring(digits, 1, point), F.lit("."), F.substr(digits, point + 1))
+    plain = (F.when(digits == "0", F.lit("0.0"))
+             .when(point <= 0, small)
              .when(point >= n, large)
              .otherwise(middle))
-    return (F.when(s.rlike(_SCIENTIFIC), F.concat(sign, plain))
-            .otherwise(s))
+    return (F.when(f.isNull(), F.lit(None).cast("string"))
+            .when(sci.rlike(_SCIENTIFIC), F.concat(sign, plain))
+            .otherwise(f.cast("string")))
 
 
 def csv_field(x: Column) -> Column:
