@@ -18,15 +18,17 @@ def trust_rule(useful: Column = None, review_count: Column = None,
 
     Useful votes above zero, more than one review, and an average strictly
     between one and five once narrowed to a 32-bit float (so 4.9999999
-    becomes 5.0 and fails).  Null fields and NaN fail.
+    becomes 5.0 and fails).  NaN fails; a null field makes the rule null,
+    which a filter treats as failing.
     """
     useful = F.col("votes.useful") if useful is None else useful
     review_count = F.col("review_count") if review_count is None else review_count
     average_stars = F.col("average_stars") if average_stars is None else average_stars
     avg32 = average_stars.cast("float")
-    rule = ((useful > MIN_USEFUL_VOTES) & (review_count > MIN_REVIEW_COUNT)
+    # Left uncoalesced so the plain comparisons reach the Parquet scan as
+    # pushed filters; a null result drops the row in a filter.
+    return ((useful > MIN_USEFUL_VOTES) & (review_count > MIN_REVIEW_COUNT)
             & ~F.isnan(avg32) & (avg32 > AVERAGE_LOW) & (avg32 < AVERAGE_HIGH))
-    return F.coalesce(rule, F.lit(False))
 
 
 def is_number(x: Column) -> Column:
