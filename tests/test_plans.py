@@ -69,7 +69,10 @@ def test_task1_reads_each_table_once(t):
     assert sum("date#" in s for s in scans) == 1
 
 
-def test_trust_rule_reaches_the_scan(t):
-    df = reviewers.trusted_reviewer_ids(t.users)
-    text = df._jdf.queryExecution().executedPlan().toString()
+def test_trust_rule_reaches_the_scan(spark, t):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        text = plan(reviewers.trusted_reviewer_ids(t.users))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThan(review_count,1)" in text and "GreaterThan(votes.useful,0)" in text
