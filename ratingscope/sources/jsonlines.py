@@ -30,10 +30,12 @@ def is_blank(line: Column) -> Column:
     return F.regexp_replace(line, _WS + "+", "") == ""
 
 
-def _closes_at_end(line: Column) -> Column:
-    """True when the first top-level ``{`` of a line closes at its last non-space character."""
-    body = F.regexp_replace(line, f"^{_WS}+|{_WS}+$", "")
-    brackets = F.regexp_replace(F.regexp_replace(body, _STRING_LITERAL, '""'), r"[^\[\]{}]", "")
+_PAIR = r"\{\}|\[\]"
+_QUICK_PASSES = 6
+
+
+def _walk_closes_at_end(brackets: Column) -> Column:
+    """Bracket walk: depth returns to zero exactly once, at the end, never below zero."""
     init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros"), F.lit(False).alias("negative"))
 
     def step(acc, ch):
@@ -44,14 +46,37 @@ def _closes_at_end(line: Column) -> Column:
                         (acc["negative"] | (depth < 0)).alias("negative"))
 
     walk = F.aggregate(F.split(brackets, ""), init, step)
-    return (body.startswith("{") & body.endswith("}") & (walk["zeros"] == 1)
-            & ~walk["negative"] & (walk["depth"] == 0))
+    return (walk["zeros"] == 1) & ~walk["negative"] & (walk["depth"] == 0)
+
+
+def _closes_at_end(line: Column) -> Column:
+    """True when the first top-level ``{`` of a line closes at its last non-space character.
+
+    String literals are blanked, leaving the bracket skeleton, which must be
+    ``{`` + X + ``}`` with X balanced.  X is reduced by removing innermost
+    pairs a few times (records nest shallowly); only a deeper skeleton falls
+    back to walking its brackets one by one.
+    """
+    body = F.regexp_replace(line, f"^{_WS}+|{_WS}+$", "")
+    brackets = F.regexp_replace(F.regexp_replace(body, _STRING_LITERAL, '""'), r"[^\[\]{}]", "")
+    inner = F.substring(brackets, 2, F.length(brackets) - 2)
+    reduced = inner
+    for _ in range(_QUICK_PASSES):
+        reduced = F.regexp_replace(reduced, _PAIR, "")
+    shaped = body.startswith("{") & body.endswith("}") & (F.length(brackets) >= 2)
+    balanced = (F.when(reduced == "", F.lit(True))
+                .when(reduced.rlike(r"^[\[\]{}]*$") & (F.length(reduced) > 0) & ~reduced.rlike(_PAIR),
+                      F.lit(False))
+                .otherwise(_walk_closes_at_end(brackets)))
+    return shaped & balanced
 
 
 def parsed_object(line: Column) -> Column:
     """The line as a variant when it is exactly one JSON object, else null."""
+    # A line whose first value starts with "{" and parses is an object; no
+    # need to build its schema to ask.
     v = F.try_parse_json(line)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & _closes_at_end(line), v)
+    return F.when(v.isNotNull() & _closes_at_end(line), v)
 
 
 def line_status(line: Column, parsed: Column) -> Column:
