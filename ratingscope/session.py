@@ -19,6 +19,24 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, larger
+# scan splits, a broadcast threshold that Spark checks against measured sizes,
+# and skew splitting for hot businesses, reviewers and categories.
+CLUSTER_CONF = {
+    **DEFAULT_CONF,
+    "spark.sql.shuffle.partitions": "32768",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "ratingscope", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`DEFAULT_CONF` plus ``conf``."""
