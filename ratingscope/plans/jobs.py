@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.operators import business as biz
-from ratingscope.operators import approx, feed, graph, models, quality, ranking, ratings, reports, reviewers, stats
+from ratingscope.operators import (
+    approx, feed, graph, models, quality, ranking, ratings, reports, reviewers, stats, trends,
+)
 from ratingscope.plans import batch, tasks
 from ratingscope.session import new_run_dir, shared_root
 from ratingscope.sources import sinks
@@ -389,3 +391,18 @@ def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
 def review_star_regression(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return models.review_star_regression(t.review, t.users, t.business)
+
+
+def state_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trends.state_review_volume(t.business, t.review, t.users)
+
+
+def category_leader_share(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trends.category_leader_share(t.business, t.review, t.users)
+
+
+def leader_churn_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trends.leader_churn_by_year(t.business, t.review, t.users)
