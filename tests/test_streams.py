@@ -34,20 +34,20 @@ def feed_parts(spark, data_root, tmp_path_factory):
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_stream_resumes_without_loss_or_repeats(spark, feed_parts, tmp_path, name):
-    run, table, reference = JOBS[name]
+    run, table, batch_formulation = JOBS[name]
     fl, early, late = feed_parts
     source = str(tmp_path / "feed_lines")
     sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
     spark.read.parquet(early).write.parquet(source)
     run(spark, source, sink, checkpoint, max_files_per_trigger=1)
     partial = rows(table(spark, sink))
-    assert partial == rows(reference(spark.read.parquet(early)))
+    assert partial == rows(batch_formulation(spark.read.parquet(early)))
     # New files arrive; the restarted job picks up only those.
     spark.read.parquet(late).write.mode("append").parquet(source)
     run(spark, source, sink, checkpoint, max_files_per_trigger=2)
     # A restart with nothing new changes nothing.
     run(spark, source, sink, checkpoint)
-    assert rows(table(spark, sink)) == rows(reference(fl))
+    assert rows(table(spark, sink)) == rows(batch_formulation(fl))
 
 
 def test_sessions_merge_when_a_late_line_bridges_them():
