@@ -28,10 +28,21 @@ def review_years(review: DataFrame) -> DataFrame:
 
 def business_year_sums(kept: DataFrame) -> DataFrame:
     """(business_id, year) -> sum and count of kept stars; year null for undated reviews."""
-    return (kept.groupBy("business_id", year_of(F.col("date")).alias("year"))
+    year = F.col("year") if "year" in kept.columns else year_of(F.col("date"))
+    return (kept.groupBy("business_id", year.alias("year"))
             .agg(F.sum("stars").alias("stars_sum"), F.count(F.lit(1)).alias("reviews")))
 
 
+def kept_review_years(review: DataFrame, users: DataFrame) -> DataFrame:
+    """Kept reviews reduced to (business_id, year, stars) before the trust join.
+
+    Only the four-character year crosses the shuffle that a large trusted-id
+    set needs, not the whole date.
+    """
+    slim = review.select("business_id", "user_id", "stars", year_of(F.col("date")).alias("year"))
+    return kept_reviews(slim, users)
+
+
 def business_rating_summary(review: DataFrame, users: DataFrame) -> DataFrame:
     """One row per business with trusted reviews: overall mean, count and timeline.
 
@@ -40,7 +51,7 @@ def business_rating_summary(review: DataFrame, users: DataFrame) -> DataFrame:
     aggregation: (business, year) first, then business.  The timeline holds
     one entry per year, so it stays small however popular the business.
     """
-    yearly = business_year_sums(kept_reviews(review, users))
+    yearly = business_year_sums(kept_review_years(review, users))
     entry = F.when(F.col("year").isNotNull(),
                    F.struct("year", (F.col("stars_sum") / F.col("reviews")).alias("avg_stars")))
     return (yearly.groupBy("business_id")
@@ -58,7 +69,7 @@ def business_avg_rating(review: DataFrame, users: DataFrame) -> DataFrame:
 
 def business_yearly_rating(review: DataFrame, users: DataFrame) -> DataFrame:
     """Mean of kept reviews per business and dated year."""
-    return (business_year_sums(kept_reviews(review, users))
+    return (business_year_sums(kept_review_years(review, users))
             .where(F.col("year").isNotNull())
             .select("business_id", "year",
                     (F.col("stars_sum") / F.col("reviews")).alias("avg_stars"), "reviews"))

@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from ratingscope.functions import iso_day, usable_stars, year_of
 from ratingscope.operators.business import category_members, state_category_ratings
 from ratingscope.operators.quality import spread_null_key, unique_reviews
-from ratingscope.operators.ratings import business_avg_rating, business_year_sums, business_yearly_rating, category_state_avg
-from ratingscope.operators.reviewers import kept_reviews, trusted_reviewer_ids
+from ratingscope.operators.ratings import (
+    business_avg_rating,
+    business_year_sums,
+    business_yearly_rating,
+    category_state_avg,
+    kept_review_years,
+)
+from ratingscope.operators.reviewers import trusted_reviewer_ids
 
 
 def distinct_reviewers_per_business(review: DataFrame) -> DataFrame:
@@ -128,7 +134,7 @@ def rating_histogram_by_category(business: DataFrame, review: DataFrame) -> Data
 
 def yearly_category_trend(business: DataFrame, review: DataFrame, users: DataFrame) -> DataFrame:
     """Per category and year: kept reviews of member businesses, businesses reviewed, mean."""
-    sums = business_year_sums(kept_reviews(review, users)).where(F.col("year").isNotNull())
+    sums = business_year_sums(kept_review_years(review, users)).where(F.col("year").isNotNull())
     members = category_members(business).select("category", "business_id")
     return (members.join(sums, "business_id")
             .groupBy("category", "year")
