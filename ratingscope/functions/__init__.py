@@ -1,6 +1,6 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
-from ratingscope.functions.predicates import is_number, trust_rule, usable_stars
+from ratingscope.functions.predicates import DEFAULT_TRUST, TrustRule, is_number, trust_rule, usable_stars
 from ratingscope.functions.text import (
     always_quoted,
     csv_field,
@@ -11,6 +11,6 @@ from ratingscope.functions.text import (
 )
 
 __all__ = [
-    "always_quoted", "csv_field", "float32_text", "iso_day", "is_number",
+    "DEFAULT_TRUST", "TrustRule", "always_quoted", "csv_field", "float32_text", "iso_day", "is_number",
     "month_of", "trust_rule", "usable_stars", "year_of",
 ]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that force a report field into double quotes.
-_NEEDS_QUOTES = '[,"\r\n]'
+# Characters besides the separator that force a report field into double quotes.
+_SPECIAL = '"\r\n'
 
 # Scientific notation as printed by ``%.Ne``: sign, lead digit, fraction, exponent.
 _SCIENTIFIC = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
@@ -47,9 +47,10 @@ def float32_text(x: Column) -> Column:
             .otherwise(f.cast("string")))
 
 
-def csv_field(x: Column) -> Column:
-    """Quote a field only when it holds a comma, double quote, CR or LF."""
-    return (F.when(x.rlike(_NEEDS_QUOTES), always_quoted(x))
+def csv_field(x: Column, sep: str = ",") -> Column:
+    """Quote a field only when it holds the separator, a double quote, CR or LF."""
+    needs = "[" + "".join("\\" + c if c in "\\^]-[" else c for c in sep + _SPECIAL) + "]"
+    return (F.when(x.rlike(needs), always_quoted(x))
             .otherwise(x))
 
 

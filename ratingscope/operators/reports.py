@@ -19,37 +19,37 @@ from ratingscope.operators.ranking import ranked_leaders, top_categories_per_sta
 CHART_YEARS = [str(y) for y in range(2005, 2017)]
 
 
-def _fold(ranked: DataFrame, key: str, label, value: str = "avg_stars") -> DataFrame:
-    """Fold a key's ranked (label, value) rows into one comma-joined string in rank order."""
+def _fold(ranked: DataFrame, key: str, label, value: str = "avg_stars", sep: str = ",") -> DataFrame:
+    """Fold a key's ranked (label, value) rows into one ``sep``-joined string in rank order."""
     entries = F.array_sort(F.collect_list(F.struct("rank", F.col("_label"), F.col(value).alias("_value"))))
     return (ranked.withColumn("_label", label)
             .groupBy(key)
             .agg(entries.alias("_entries"))
             .select(key, F.array_join(
-                F.transform("_entries", lambda e: F.concat(e["_label"], F.lit(","), float32_text(e["_value"]))),
-                ",").alias("ranking")))
+                F.transform("_entries", lambda e: F.concat(e["_label"], F.lit(sep), float32_text(e["_value"]))),
+                sep).alias("ranking")))
 
 
-def state_ranking_list(business: DataFrame, k: int = 10) -> DataFrame:
+def state_ranking_list(business: DataFrame, k: int = 10, sep: str = ",") -> DataFrame:
     """Each state's ranked categories as ``"Watches",4.0,"Gifts",2.75``."""
-    return _fold(top_categories_per_state(business, k), "state", always_quoted(F.col("category")))
+    return _fold(top_categories_per_state(business, k), "state", always_quoted(F.col("category")), sep=sep)
 
 
-def category_ranking_list(business: DataFrame, k: int = 3) -> DataFrame:
+def category_ranking_list(business: DataFrame, k: int = 3, sep: str = ",") -> DataFrame:
     """Each category's ranked states as ``NV,4.3333335,AZ,4.0``; states quoted when needed."""
-    return _fold(top_states_per_category(business, k), "category", csv_field(F.col("state")))
+    return _fold(top_states_per_category(business, k), "category", csv_field(F.col("state"), sep), sep=sep)
 
 
-def state_category_report(business: DataFrame, k: int = 10) -> DataFrame:
+def state_category_report(business: DataFrame, k: int = 10, sep: str = ",") -> DataFrame:
     """One line per state: the state, then its ranked quoted categories and means."""
-    return (state_ranking_list(business, k)
-            .select("state", F.concat_ws(",", "state", "ranking").alias("line")))
+    return (state_ranking_list(business, k, sep)
+            .select("state", F.concat_ws(sep, "state", "ranking").alias("line")))
 
 
-def category_state_report(business: DataFrame, k: int = 3) -> DataFrame:
+def category_state_report(business: DataFrame, k: int = 3, sep: str = ",") -> DataFrame:
     """One line per category: the category (quoted when needed), then its ranked states."""
-    return (category_ranking_list(business, k)
-            .select("category", F.concat_ws(",", csv_field(F.col("category")), "ranking").alias("line")))
+    return (category_ranking_list(business, k, sep)
+            .select("category", F.concat_ws(sep, csv_field(F.col("category"), sep), "ranking").alias("line")))
 
 
 def timeline_line(name, timeline) -> "F.Column":

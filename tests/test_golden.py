@@ -84,3 +84,18 @@ def test_chart_tables_agree(spark, tables):
     assert melt.count() == 3 * matrix.count()
     b2 = matrix.where("business_id = 'b2'").first()
     assert (b2.y2012, b2.y2013, b2.y2014) == (None, 5.0, None)
+
+
+def test_tab_separated_report(spark, tables):
+    business, _, _ = tables
+    got = [r.line for r in tasks.category_state_report(business, sep="\t").orderBy("category").collect()]
+    assert got == ["Gifts\tWI\t3.0\tAZ\t2.75\tPA\t2.0", "Watches\tNV\t4.3333335\tAZ\t4.0\tPA\t2.0"]
+
+
+def test_custom_trust_bounds(spark, tables):
+    from ratingscope.functions import TrustRule
+    _, _, users = tables
+    stricter = TrustRule(min_review_count=10)
+    assert rows(reviewers.trusted_reviewer_ids(users, stricter)) == [("u2",)]
+    looser = TrustRule(average_high=5.5)
+    assert ("u6",) in rows(reviewers.trusted_reviewer_ids(users, looser))
