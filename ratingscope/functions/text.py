@@ -15,19 +15,20 @@ _SCIENTIFIC = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
 _MAX_DIGITS = 9
 
 
-def float32_text(x: Column) -> Column:
-    """Shortest decimal that reads back as the same 32-bit float.
+def float32_scientific(x: Column) -> Column:
+    """Shortest ``%.Ne`` rendering of ``x`` as a 32-bit float that reads back as the same float.
 
-    At least one digit follows the point and there is never an exponent, so
-    13/3 prints as ``4.3333335`` and 4 as ``4.0``.  The value is formatted
-    with 1 to 9 significant digits and the first rendering that reads back
-    as the same float is laid out in plain notation; NaN and infinities keep
-    their names.
+    Tries 1 to 9 significant digits and keeps the first that round-trips;
+    NaN and infinities give their names.
     """
     f = x.cast("float")
     exact = f.cast("double")
     candidates = [F.format_string(f"%.{p}e", exact) for p in range(_MAX_DIGITS)]
-    sci = F.coalesce(*[F.when(c.cast("float") == f, c) for c in candidates])
+    return F.coalesce(*[F.when(c.cast("float") == f, c) for c in candidates], f.cast("string"))
+
+
+def scientific_to_plain(sci: Column) -> Column:
+    """Lay out ``d.ddde±XX`` in plain notation with at least one digit after the point."""
     sign = F.regexp_extract(sci, _SCIENTIFIC, 1)
     raw_digits = F.concat(F.regexp_extract(sci, _SCIENTIFIC, 2), F.regexp_extract(sci, _SCIENTIFIC, 3))
     stripped = F.regexp_replace(raw_digits, "0+$", "")
@@ -42,9 +43,18 @@ def float32_text(x: Column) -> Column:
              .when(point <= 0, small)
              .when(point >= n, large)
              .otherwise(middle))
-    return (F.when(f.isNull(), F.lit(None).cast("string"))
-            .when(sci.rlike(_SCIENTIFIC), F.concat(sign, plain))
-            .otherwise(f.cast("string")))
+    return F.when(sci.rlike(_SCIENTIFIC), F.concat(sign, plain)).otherwise(sci)
+
+
+def float32_text(x: Column) -> Column:
+    """Shortest decimal that reads back as the same 32-bit float.
+
+    At least one digit follows the point and there is never an exponent, so
+    13/3 prints as ``4.3333335`` and 4 as ``4.0``.  Inside higher-order
+    functions, apply :func:`float32_scientific` and
+    :func:`scientific_to_plain` in two steps so the digit search runs once.
+    """
+    return scientific_to_plain(float32_scientific(x))
 
 
 def csv_field(x: Column, sep: str = ",") -> Column:

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.functions import always_quoted, csv_field, float32_text
+from ratingscope.functions import always_quoted, csv_field
+from ratingscope.functions.text import float32_scientific, scientific_to_plain
 from ratingscope.operators.ranking import ranked_leaders, top_categories_per_state, top_states_per_category
 
 # Years shown in the leader chart tables.
@@ -22,11 +23,14 @@ CHART_YEARS = [str(y) for y in range(2005, 2017)]
 def _fold(ranked: DataFrame, key: str, label, value: str = "avg_stars", sep: str = ",") -> DataFrame:
     """Fold a key's ranked (label, value) rows into one ``sep``-joined string in rank order."""
     entries = F.array_sort(F.collect_list(F.struct("rank", F.col("_label"), F.col(value).alias("_value"))))
+    rendered = F.transform("_entries", lambda e: F.struct(e["_label"].alias("label"),
+                                                          float32_scientific(e["_value"]).alias("sci")))
     return (ranked.withColumn("_label", label)
             .groupBy(key)
             .agg(entries.alias("_entries"))
+            .select(key, rendered.alias("_rendered"))
             .select(key, F.array_join(
-                F.transform("_entries", lambda e: F.concat(e["_label"], F.lit(sep), float32_text(e["_value"]))),
+                F.transform("_rendered", lambda e: F.concat(e["label"], F.lit(sep), scientific_to_plain(e["sci"]))),
                 sep).alias("ranking")))
 
 
@@ -54,7 +58,9 @@ def category_state_report(business: DataFrame, k: int = 3, sep: str = ",") -> Da
 
 def timeline_line(name, timeline) -> "F.Column":
     """``name,year,mean,year,mean,...`` with the name quoted when needed."""
-    points = F.transform(timeline, lambda t: F.concat(t["year"], F.lit(","), float32_text(t["avg_stars"])))
+    sci = F.transform(timeline, lambda t: F.struct(t["year"].alias("year"),
+                                                   float32_scientific(t["avg_stars"]).alias("sci")))
+    points = F.transform(sci, lambda t: F.concat(t["year"], F.lit(","), scientific_to_plain(t["sci"])))
     return F.concat(csv_field(name), F.lit(","), F.array_join(points, ","))
 
 
