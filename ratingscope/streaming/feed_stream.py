@@ -4,8 +4,10 @@ Every job reads the feed as a file stream, keeps its progress (and any
 operator state) in a checkpoint under the shared root, and publishes each
 micro-batch exactly once (:mod:`ratingscope.streaming.sinks`).  Stopping a
 job at any point and starting it again with the same checkpoint resumes
-where it left off.  ``run_to_end`` drives a job over everything available
-and stops, which is how batch callers and tests obtain final results.
+where it left off.  A job reads a feed path as a file stream, or takes any
+streaming DataFrame of feed lines; without a trigger it processes everything
+available and stops (how batch callers and tests obtain final results), and
+with one it keeps running and returns the query.
 
 No watermark drops data here: windowed counts keep their state for every
 window so that a line arriving hours out of order still counts in its own
@@ -19,6 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratingscope.operators.feed import days_late, event_day
@@ -38,14 +41,33 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(f"{parent}/{{{name}}}")
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, foreach_batch, output_mode: str = "update") -> None:
-    """Process everything available through ``foreach_batch``, then stop."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(foreach_batch)
-             .trigger(availableNow=True)
-             .start())
+def feed_stream(spark: SparkSession, feed: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A feed given as a path (file stream) or as any streaming DataFrame of feed lines.
+
+    Any source works (a message queue, a table stream) as long as it yields
+    ``line_id``, ``feed``, ``received_at`` and ``line``.
+    """
+    if isinstance(feed, DataFrame):
+        return feed
+    return read_feed_stream(spark, feed, max_files_per_trigger)
+
+
+def run_to_end(stream: DataFrame, checkpoint: str, foreach_batch, output_mode: str = "update",
+               trigger: dict | None = None) -> StreamingQuery:
+    """Start the query through ``foreach_batch``.
+
+    Without ``trigger`` it processes everything available and stops; with one
+    (for example ``{"processingTime": "1 minute"}``) it keeps running and the
+    caller owns the returned query.
+    """
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(foreach_batch))
+    if trigger:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def review_versions(lines: DataFrame) -> DataFrame:
@@ -69,15 +91,16 @@ QUARANTINE = T.StructType([
 ])
 
 
-def ingest_reviews(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                   max_files_per_trigger: int | None = None) -> None:
+def ingest_reviews(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                   max_files_per_trigger: int | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
     """Stream review lines into a versions table keyed by review_id, and bad lines to quarantine.
 
     Each micro-batch keeps, per review_id, only its newest version before
     writing; the table resolves ids across batches on read
     (:func:`review_table`), so an edit arriving later replaces the review.
     """
-    lines = read_feed_stream(spark, feed_path, max_files_per_trigger).where(F.col("feed") == "review")
+    lines = feed_stream(spark, feed, max_files_per_trigger).where(F.col("feed") == "review")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = classify_lines(batch).persist()
@@ -93,7 +116,7 @@ def ingest_reviews(spark: SparkSession, feed_path: str, sink: str, checkpoint: s
         finally:
             classified.unpersist()
 
-    run_to_end(lines, checkpoint, write, output_mode="append")
+    return run_to_end(lines, checkpoint, write, output_mode="append", trigger=trigger)
 
 
 def review_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -119,8 +142,9 @@ _DELTA = T.StructType([
 ])
 
 
-def business_running_average(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None) -> None:
+def business_running_average(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None,
+                             trigger: dict | None = None) -> StreamingQuery:
     """Stream review lines into per-business count and sum deltas that net out edits.
 
     State holds each review_id's newest version; an edit emits a retraction
@@ -128,7 +152,7 @@ def business_running_average(spark: SparkSession, feed_path: str, sink: str, che
     nets to zero.  Each batch's deltas are pre-summed per business before
     they are published.
     """
-    versions = (review_versions(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    versions = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
                 .where(F.col("review_id").isNotNull())
                 .select("review_id", F.unix_micros("received_at").alias("t_us"), "line_id",
                         "business_id", "stars"))
@@ -139,7 +163,8 @@ def business_running_average(spark: SparkSession, feed_path: str, sink: str, che
         return batch.groupBy("business_id").agg(F.sum("d_reviews").alias("d_reviews"),
                                                 F.sum("d_stars").alias("d_stars"))
 
-    run_to_end(deltas, checkpoint, sinks.batch_writer(sink, per_business), output_mode="append")
+    return run_to_end(deltas, checkpoint, sinks.batch_writer(sink, per_business), output_mode="append",
+                      trigger=trigger)
 
 
 def running_average_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -160,17 +185,18 @@ HOURLY = T.StructType([
 ])
 
 
-def hourly_feed_arrivals(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
+def hourly_feed_arrivals(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Lines per UTC hour of arrival and feed, with blank and rejected counts (update mode)."""
-    lines = classify_lines(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    lines = classify_lines(feed_stream(spark, feed, max_files_per_trigger))
     counts = (lines.groupBy(F.window("received_at", "1 hour").alias("w"), "feed")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("status") == "blank").cast("long").alias("blank"),
                    F.count_if(F.col("status") == "rejected").cast("long").alias("rejected"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "feed", "lines", "blank", "rejected"))
-    run_to_end(counts, checkpoint, sinks.batch_writer(sink))
+    return run_to_end(counts, checkpoint, sinks.batch_writer(sink), trigger=trigger)
 
 
 def hourly_arrivals_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -184,16 +210,17 @@ DAILY = T.StructType([
 ])
 
 
-def daily_review_counts(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                        lateness_days: int = 7, max_files_per_trigger: int | None = None) -> None:
+def daily_review_counts(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                        lateness_days: int = 7, max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Review lines per event day, split into on time (at most ``lateness_days`` late) and late."""
-    reviews = review_versions(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    reviews = review_versions(feed_stream(spark, feed, max_files_per_trigger))
     dated = (reviews.withColumn("day", event_day(F.col("date"))).where(F.col("day").isNotNull())
              .withColumn("days_late", days_late(F.col("received_at"), F.col("day"))))
     counts = dated.groupBy("day").agg(
         F.count_if(F.col("days_late") <= lateness_days).cast("long").alias("on_time"),
         F.count_if(F.col("days_late") > lateness_days).cast("long").alias("late"))
-    run_to_end(counts, checkpoint, sinks.batch_writer(sink))
+    return run_to_end(counts, checkpoint, sinks.batch_writer(sink), trigger=trigger)
 
 
 def daily_counts_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -207,16 +234,17 @@ TRENDING_COUNTS = T.StructType([
 ])
 
 
-def trending_businesses(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+def trending_businesses(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
     """Review lines per business in 24-hour windows sliding by one hour (update mode)."""
-    reviews = (review_versions(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    reviews = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
                .where(F.col("business_id").isNotNull()))
     counts = (reviews.groupBy(F.window("received_at", "24 hours", "1 hour").alias("w"), "business_id")
               .agg(F.count(F.lit(1)).alias("lines"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "business_id", "lines"))
-    run_to_end(counts, checkpoint, sinks.batch_writer(sink))
+    return run_to_end(counts, checkpoint, sinks.batch_writer(sink), trigger=trigger)
 
 
 def trending_table(spark: SparkSession, sink: str, k: int = 3) -> DataFrame:
@@ -239,15 +267,16 @@ SESSIONS = T.StructType([
 ])
 
 
-def reviewer_sessions(spark: SparkSession, feed_path: str, sink: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None) -> None:
+def reviewer_sessions(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
+                      max_files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Stream each reviewer's review lines into activity sessions split by idle gaps.
 
     Sessions follow arrival time, not line order, and a late line that
     bridges two sessions merges them; each batch re-emits the full session
     list of every reviewer it touched.
     """
-    reviews = (review_versions(read_feed_stream(spark, feed_path, max_files_per_trigger))
+    reviews = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
                .where(F.col("user_id").isNotNull())
                .select("user_id", F.unix_micros("received_at").alias("t_us")))
     out = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("start_us", T.LongType()),
@@ -259,7 +288,7 @@ def reviewer_sessions(spark: SparkSession, feed_path: str, sink: str, checkpoint
         return batch.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
                             F.timestamp_micros("end_us").alias("session_end"), "lines")
 
-    run_to_end(sessions, checkpoint, sinks.batch_writer(sink, as_rows))
+    return run_to_end(sessions, checkpoint, sinks.batch_writer(sink, as_rows), trigger=trigger)
 
 
 def sessions_table(spark: SparkSession, sink: str) -> DataFrame:

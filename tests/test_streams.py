@@ -59,3 +59,18 @@ def test_sessions_merge_when_a_late_line_bridges_them():
                              30 * minute)
     assert bridged == [[0, 60 * minute, 5]]
     assert merge_sessions([], [], [], [0, 30 * minute], 30 * minute) == [[0, 0, 1], [30 * minute, 30 * minute, 1]]
+
+
+def test_continuous_trigger_from_a_stream_source(spark, feed_parts, tmp_path):
+    fl, early, late = feed_parts
+    source = str(tmp_path / "feed_lines")
+    spark.read.parquet(early).write.parquet(source)
+    spark.read.parquet(late).write.mode("append").parquet(source)
+    lines = fs.read_feed_stream(spark, source, max_files_per_trigger=2)
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    query = fs.hourly_feed_arrivals(spark, lines, sink, checkpoint, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(fs.hourly_arrivals_table(spark, sink)) == rows(be.hourly_feed_arrivals(fl))
