@@ -69,123 +69,150 @@ def category_state_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_businesses_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The k best businesses of each category by trusted mean rating."""
     t = Tables(spark, root)
     return ranking.top_businesses_per_category(t.business, t.review, t.users)
 
 
 def top_categories_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The k best categories of each state by unweighted mean business stars."""
     return ranking.top_categories_per_state(Tables(spark, root).business)
 
 
 def top_states_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The k best states of each category by unweighted mean business stars."""
     return ranking.top_states_per_category(Tables(spark, root).business)
 
 
 def leader_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Each leading business with the sorted categories it leads (at most one row per id)."""
     t = Tables(spark, root)
     return ranking.leader_categories(t.business, t.review, t.users)
 
 
 def state_ranking_list(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's ranked categories as ``"Watches",4.0,"Gifts",2.75``."""
     return reports.state_ranking_list(Tables(spark, root).business)
 
 
 def category_ranking_list(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's ranked states as ``NV,4.3333335,AZ,4.0``; states quoted when needed."""
     return reports.category_ranking_list(Tables(spark, root).business)
 
 
 def trusted_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Every users row that passes the trust rule, repeats kept."""
     return reviewers.trusted_reviewers(Tables(spark, root).users)
 
 
 def trusted_reviewer_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ids with at least one qualifying record."""
     return reviewers.trusted_reviewer_ids(Tables(spark, root).users)
 
 
 def trusted_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows whose user_id is trusted, unchanged, repeats kept."""
     t = Tables(spark, root)
     return reviewers.trusted_reviews(t.review, t.users)
 
 
 def business_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed business row and non-null category element, repeats kept."""
     return biz.business_categories(Tables(spark, root).business)
 
 
 def business_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One profile per business id, pooling its listed rows."""
     return biz.business_profiles(Tables(spark, root).business)
 
 
 def state_category_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Credit a business row's own stars to each listed category in its state."""
     return biz.state_category_ratings(Tables(spark, root).business)
 
 
 def review_years(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews with a usable business and rating, plus the year text of their date."""
     return ratings.review_years(Tables(spark, root).review)
 
 
 def business_avg_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of all kept reviews per business (not a mean of yearly means)."""
     t = Tables(spark, root)
     return ratings.business_avg_rating(t.review, t.users)
 
 
 def business_yearly_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of kept reviews per business and dated year."""
     t = Tables(spark, root)
     return ratings.business_yearly_rating(t.review, t.users)
 
 
 def state_category_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean of business stars per (state, category)."""
     return ratings.state_category_avg(Tables(spark, root).business)
 
 
 def category_state_avg(spark: SparkSession, root: str) -> DataFrame:
+    """The same relation as :func:`state_category_avg`, keyed category first."""
     return ratings.category_state_avg(Tables(spark, root).business)
 
 
 def category_business_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every listed category element of a business row, with its trusted mean and pooled name."""
     t = Tables(spark, root)
     return ratings.category_business_ratings(t.business, t.review, t.users)
 
 
 def distinct_category_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (category, business_id) with the pooled name and trusted mean."""
     t = Tables(spark, root)
     return ratings.distinct_category_businesses(t.business, t.review, t.users)
 
 
 def business_rating_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each business's yearly means as one list ordered by year, gaps not filled."""
     t = Tables(spark, root)
     return ratings.business_rating_timeline(t.review, t.users)
 
 
 def leader_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """Each leader's yearly timeline, once per category it leads; undated leaders give no row."""
     t = Tables(spark, root)
     return ranking.leader_timelines(t.business, t.review, t.users)
 
 
 def timeline_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category leader with a ``yNNNN`` column of its trusted mean per year."""
     t = Tables(spark, root)
     return reports.timeline_matrix(t.business, t.review, t.users)
 
 
 def timeline_melt(spark: SparkSession, root: str) -> DataFrame:
+    """The leader-by-year matrix melted to one point per leader and listed year, gaps null."""
     t = Tables(spark, root)
     return reports.timeline_melt(t.business, t.review, t.users)
 
 
 def top_states_wide(spark: SparkSession, root: str) -> DataFrame:
+    """One row per category with State_RankN / State_ValueN pairs for ranks 1..k."""
     return reports.top_states_wide(Tables(spark, root).business)
 
 
 def category_leaders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """The k best businesses of each (state, category) by trusted mean rating."""
     t = Tables(spark, root)
     return ranking.category_leaders_by_state(t.business, t.review, t.users)
 
 
 def yearly_category_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """For each (category, year), the k businesses with the best trusted mean that year."""
     t = Tables(spark, root)
     return ranking.yearly_category_leaders(t.business, t.review, t.users)
 
 
 def category_leaders_min_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Category ranking among businesses with at least ``min_reviews`` kept reviews."""
     t = Tables(spark, root)
     return ranking.category_leaders_min_reviews(t.business, t.review, t.users)
 
@@ -197,6 +224,7 @@ def stage_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Kept and dropped row counts for each consumer of the raw tables."""
     t = Tables(spark, root)
     return quality.record_completeness(t.business, t.review, t.users)
 
@@ -221,14 +249,17 @@ def report_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_review_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed review records from the review feed's JSON lines; blank and unreadable lines left out."""
     return feed.parse_review_feed(Tables(spark, root).feed_lines)
 
 
 def parse_business_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed business records from the business feed's JSON lines."""
     return feed.parse_business_feed(Tables(spark, root).feed_lines)
 
 
 def parse_user_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Typed reviewer records from the user feed, reading quoted and fractional numbers."""
     return feed.parse_user_feed(Tables(spark, root).feed_lines)
 
 
@@ -240,169 +271,204 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Parse all feeds once, write typed tables and the quarantine, and count lines per feed."""
     return batch.feed_ingest_batch(spark, Tables(spark, root).feed_lines,
                                    new_run_dir(spark, "feed_ingest_batch"))
 
 
 def _write_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Publish ``df`` as Parquet under a fresh run folder and return it read back."""
     out = new_run_dir(spark, name)
     df.write.parquet(out)
     return spark.read.schema(df.schema).parquet(out)
 
 
 def upsert_business_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Business table with feed records replacing every earlier record of the same id."""
     t = Tables(spark, root)
     return _write_and_read(spark, "upsert_business_from_feed",
                            feed.upsert_business_from_feed(t.business, t.feed_lines))
 
 
 def upsert_users_from_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Users table with feed records replacing every earlier record of the same id."""
     t = Tables(spark, root)
     return _write_and_read(spark, "upsert_users_from_feed",
                            feed.upsert_users_from_feed(t.users, t.feed_lines))
 
 
 def merge_review_feed(spark: SparkSession, root: str) -> DataFrame:
+    """One row per review_id: the newest feed version when there is one, else the stored review."""
     t = Tables(spark, root)
     return _write_and_read(spark, "merge_review_feed", feed.merge_review_feed(t.review, t.feed_lines))
 
 
 def late_review_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Review lines received more than ``lateness_days`` UTC days after the day they are dated."""
     return feed.late_review_lines(Tables(spark, root).feed_lines)
 
 
 def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct review_id with that review's values."""
     return _write_and_read(spark, "dedupe_reviews", quality.dedupe_reviews(Tables(spark, root).review))
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews (once per review_id) pointing to no known business or no known reviewer."""
     t = Tables(spark, root)
     return quality.orphan_reviews(t.review, t.business, t.users)
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each named check on business, review and users (zero counts kept)."""
     t = Tables(spark, root)
     return quality.data_quality_summary(t.business, t.review, t.users)
 
 
 def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run Tasks 1-3, publish each text output once, and report the lines each holds."""
     t = Tables(spark, root)
     return batch.daily_batch_run(spark, t.business, t.review, t.users,
                                  new_run_dir(spark, "daily_batch_run"))
 
 
 def refresh_leaders_after_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed into all three tables, write them, and recompute Task 1 on the result."""
     t = Tables(spark, root)
     return batch.refresh_leaders_after_feed(spark, t.business, t.review, t.users, t.feed_lines,
                                             new_run_dir(spark, "refresh_leaders_after_feed"))
 
 
 def distinct_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct reviewers and distinct reviews per non-null business_id."""
     return stats.distinct_reviewers_per_business(Tables(spark, root).review)
 
 
 def business_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: reviews, trusted share, means, and first and last valid review day."""
     t = Tables(spark, root)
     return stats.business_review_stats(t.review, t.users)
 
 
 def user_review_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewer: reviews, distinct businesses, mean rating given, first and last active year."""
     return stats.user_review_activity(Tables(spark, root).review)
 
 
 def reviewer_declared_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Each reviewer's exported average and count beside what the review table holds."""
     t = Tables(spark, root)
     return stats.reviewer_declared_vs_actual(t.users, t.review)
 
 
 def business_listed_vs_trusted_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Listed stars (mean over the id's rows) against the trusted reviewers' mean."""
     t = Tables(spark, root)
     return stats.business_listed_vs_trusted_gap(t.business, t.review, t.users)
 
 
 def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses listing each unordered pair of different categories together."""
     return stats.category_cooccurrence(Tables(spark, root).business)
 
 
 def rating_histogram_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Review counts per category and star value, each review counted once per category."""
     t = Tables(spark, root)
     return stats.rating_histogram_by_category(t.business, t.review)
 
 
 def yearly_category_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and year: kept reviews of member businesses, businesses reviewed, mean."""
     t = Tables(spark, root)
     return stats.yearly_category_trend(t.business, t.review, t.users)
 
 
 def business_yearly_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each business's trusted yearly mean against its previous reviewed year."""
     t = Tables(spark, root)
     return stats.business_yearly_change(t.review, t.users)
 
 
 def business_cumulative_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews per business and year with the running total over lower years."""
     return stats.business_cumulative_reviews(Tables(spark, root).review)
 
 
 def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of valid review dates: reviews, distinct reviewers and businesses, mean rating."""
     return stats.monthly_review_volume(Tables(spark, root).review)
 
 
 def state_category_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mean business stars per (state, category), per state, and overall."""
     return stats.state_category_rollup(Tables(spark, root).business)
 
 
 def category_state_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: number of states, best and worst state by mean, and the spread."""
     return stats.category_state_spread(Tables(spark, root).business)
 
 
 def approx_distinct_reviewers_per_business(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reviewers per business from mergeable HLL sketches."""
     return approx.approx_distinct_reviewers_per_business(Tables(spark, root).review)
 
 
 def approx_category_star_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of kept ratings per category."""
     t = Tables(spark, root)
     return approx.approx_category_star_quantiles(t.business, t.review, t.users)
 
 
 def approx_heavy_hitter_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses drawing at least ``share`` of all review rows with a business id."""
     return approx.approx_heavy_hitter_businesses(Tables(spark, root).review)
 
 
 def sample_reviews_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible Bernoulli sample of reviews, taken once per review_id."""
     return approx.sample_reviews_by_year(Tables(spark, root).review)
 
 
 def approx_trusted_review_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews whose user_id passes a Bloom filter of trusted ids (no misses, rare false matches)."""
     t = Tables(spark, root)
     return approx.approx_trusted_review_filter(t.review, t.users)
 
 
 def reviewer_business_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: its component (least business id in it) and the component's node counts."""
     shared_root(spark)
     return graph.reviewer_business_components(Tables(spark, root).review)
 
 
 def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
+    """Learn reviewer and business factors on training reviews; score the held-out reviews."""
     shared_root(spark)
     t = Tables(spark, root)
     return models.rating_matrix_factorization(t.review, t.users)
 
 
 def review_star_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Fit a linear model of stars on reviewer and business attributes; score held-out reviews."""
     t = Tables(spark, root)
     return models.review_star_regression(t.review, t.users, t.business)
 
 
 def state_review_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per state and year: kept reviews, distinct reviewers and businesses, and their mean rating."""
     t = Tables(spark, root)
     return trends.state_review_volume(t.business, t.review, t.users)
 
 
 def category_leader_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: kept reviews of its members, of its k leaders, and the leaders' share."""
     t = Tables(spark, root)
     return trends.category_leader_share(t.business, t.review, t.users)
 
 
 def leader_churn_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per category and year after its first ranked year: leaders kept from the previous ranked year."""
     t = Tables(spark, root)
     return trends.leader_churn_by_year(t.business, t.review, t.users)
