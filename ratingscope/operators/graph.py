@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.session import shared_root
+
 
 def review_edges(review: DataFrame) -> DataFrame:
     """Distinct (business_id, user_id) pairs with both ids present."""
@@ -21,6 +23,7 @@ def review_edges(review: DataFrame) -> DataFrame:
 
 def business_component_labels(review: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Converged labels: (business_id, label) and (user_id, label); a label is the least business id."""
+    shared_root(review.sparkSession)
     edges = review_edges(review).checkpoint()
     labels = (review.where(F.col("business_id").isNotNull()).select("business_id").distinct()
               .withColumn("label", F.col("business_id"))).checkpoint()
