@@ -69,3 +69,14 @@ def test_unfinished_output_is_redone(spark, scratch):
     done = batch.publish(spark, scratch, lambda p: spark.range(5).write.parquet(p))
     assert done != calls[0] and spark.read.parquet(done).count() == 5
     assert batch.publish(spark, scratch, lambda p: pytest.fail("rewrote a finished output")) == done
+
+
+def test_report_round_trip_in_key_order(spark, scratch):
+    from tests import fixtures as fx
+    report = reports.state_category_report(fx.business(spark))
+    sinks.write_report(report, "state", scratch)
+    back = [r.line for r in sinks.read_report(spark, scratch).collect()]
+    assert back == [r.line for r in report.orderBy("state").collect()]
+    with pytest.raises(Exception):
+        sinks.write_report(report, "state", scratch)
+    sinks.write_report(report, "state", scratch, overwrite=True)
