@@ -54,24 +54,26 @@ def shared_root(spark: SparkSession) -> str:
 
     Jobs publish intermediate tables, outputs and stream checkpoints below it.
     A machine-local folder would be lost with its executor, so the setting is
-    required rather than guessed.
+    required rather than guessed.  In a classic session whose context started
+    without it, the context's checkpoint folder is pointed there too, so
+    ``DataFrame.checkpoint`` writes to the same place.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     root = root.rstrip("/")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+    context = getattr(spark, "sparkContext", None) if not _is_remote(spark) else None
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _is_remote(spark: SparkSession) -> bool:
+    """True for a Spark Connect session, which has no local SparkContext."""
+    return type(spark).__module__.startswith("pyspark.sql.connect")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared root for one run of ``name``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
