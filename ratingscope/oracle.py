@@ -9,18 +9,14 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("ratingscope.operators.sql", "ratingscope.plans.sql")
+_PACKAGES = ("ratingscope.operators.sql",)
 
 
 def statements() -> dict[str, str]:
     """Query name -> SQL text for every shipped statement."""
     found: dict[str, str] = {}
     for package in _PACKAGES:
-        try:
-            folder = resources.files(package)
-        except ModuleNotFoundError:
-            continue
-        for entry in folder.iterdir():
+        for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 found[entry.name[:-4]] = entry.read_text()
     return found
