@@ -235,8 +235,7 @@ def state_category_series(spark: SparkSession, root: str) -> DataFrame:
     series = reports.state_category_series(Tables(spark, root).business)
     series.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
-    (rows.repartition("State").write.partitionBy("State")
-     .option("header", True).option("escape", '"').csv(f"{out}/by_state"))
+    sinks.write_csv_by_key(rows, "State", f"{out}/by_state")
     return rows
 
 

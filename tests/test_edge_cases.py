@@ -117,12 +117,23 @@ def test_no_trusted_user_gives_empty_result_with_schema(spark):
     assert out.columns == ["category", "rank", "business_id", "name", "overall_stars", "year", "avg_stars"]
 
 
-def test_slash_category_round_trips_through_folders(spark, scratch):
-    lines = spark.createDataFrame([("Tools/Hardware", "b1", "x,2013,4.0"), ("a=b %c", "b2", "y,2013,3.0")],
+AWKWARD_KEYS = ["Tools/Hardware", "a=b %c", "", " padded ", "100", "null", "__HIVE_DEFAULT_PARTITION__",
+                "\u0001marked", "x\ny", "é 日本", "#?"]
+
+
+def test_any_category_round_trips_through_folders(spark, scratch):
+    lines = spark.createDataFrame([(k, f"b{i}", f"line{i}") for i, k in enumerate(AWKWARD_KEYS)],
                                   "category string, business_id string, line string")
     sinks.write_lines_by_key(lines, "category", scratch, order_by="business_id")
     back = sinks.read_lines_by_key(spark, scratch, "category")
-    assert rows(back) == [("Tools/Hardware", "x,2013,4.0"), ("a=b %c", "y,2013,3.0")]
+    assert rows(back) == rows(lines.select("category", "line"))
+
+
+def test_any_state_round_trips_through_csv_folders(spark, scratch):
+    df = spark.createDataFrame([(k, "Gifts", 2.5) for k in AWKWARD_KEYS],
+                               "State string, Category string, Value double")
+    sinks.write_csv_by_key(df, "State", scratch)
+    assert rows(sinks.read_csv_by_key(spark, scratch, "State", df.schema)) == rows(df)
 
 
 def test_case_and_space_variants_are_separate(spark):
