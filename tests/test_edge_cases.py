@@ -88,6 +88,17 @@ def test_categories_with_commas_and_colons_stay_whole(spark):
     assert line == '"Tea, Coffee",OR,4.0'
 
 
+def test_names_with_line_breaks_stay_one_record(spark, scratch):
+    extra = [("n1", "Two\nLines", "AZ", 4.0, ["Odd"]), ("n2", "Carriage\r\nReturn", "AZ", 4.0, ["Odd"])]
+    b = fixtures.business(spark, extra)
+    r = fixtures.review(spark, [("n1", "u1", 5.0, "2013-01-01"), ("n2", "u1", 4.0, "2014-01-01")])
+    lines = tasks.category_leader_files(b, r, fixtures.users(spark))
+    sinks.write_lines_by_key(lines, "category", scratch, order_by="business_id")
+    back = sinks.read_lines_by_key(spark, scratch, "category")
+    assert rows(back) == rows(lines.select("category", "line"))
+    assert back.where("category = 'Odd'").count() == 2
+
+
 def test_awkward_names_survive(spark):
     extra = [("n1", "A##B%%C\tD", "AZ", 4.0, ["Odd"]), ("n2", "", "AZ", 4.0, ["Odd"])]
     b = fixtures.business(spark, extra)
