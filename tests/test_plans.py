@@ -21,7 +21,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def builders(t):
+def builders(t) -> dict:
     b, r, u, fl = t.business, t.review, t.users, t.feed_lines
     return {
         "trends": lambda: tasks.category_leader_trends(b, r, u),
@@ -47,8 +47,11 @@ def builders(t):
     }
 
 
-@pytest.mark.parametrize("name", sorted(builders(type("T", (), {"business": None, "review": None, "users": None,
-                                                                  "feed_lines": None})())))
+BUILT = ["cooccurrence", "files", "histogram", "hll", "leaders", "matrix", "merge", "orphans", "profiles",
+         "quality", "quantiles", "rollup", "stats", "task2", "task3", "trends", "trusted", "upsert", "wide", "yearly"]
+
+
+@pytest.mark.parametrize("name", BUILT)
 def test_no_python_or_nested_loops(t, name):
     text = plan(builders(t)[name]())
     assert not [op for op in FORBIDDEN if op in text], text
