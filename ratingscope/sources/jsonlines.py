@@ -12,16 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ratingscope.sources import tables
 
 _WS = "[ \\t\\r\\n]"
 _STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-# Fields each feed's records carry, by target table.
+# Record kinds a feed line can hold; each is also the ``feed`` value of its lines.
 KINDS = ("business", "review", "user")
 
 
@@ -65,8 +62,7 @@ def _closes_at_end(line: Column) -> Column:
         reduced = F.regexp_replace(reduced, _PAIR, "")
     shaped = body.startswith("{") & body.endswith("}") & (F.length(brackets) >= 2)
     balanced = (F.when(reduced == "", F.lit(True))
-                .when(reduced.rlike(r"^[\[\]{}]*$") & (F.length(reduced) > 0) & ~reduced.rlike(_PAIR),
-                      F.lit(False))
+                .when(~reduced.rlike(_PAIR), F.lit(False))
                 .otherwise(_walk_closes_at_end(brackets)))
     return shaped & balanced
 
@@ -180,9 +176,3 @@ def read_json_records(spark: SparkSession, path: str, kind: str, strict: bool =
     return (classify_lines(lines).where(kept_lines(strict))
             .select(*record_columns(kind, F.col("_v"))))
 
-
-RECORD_SCHEMAS: dict[str, T.StructType] = {
-    "business": tables.BUSINESS,
-    "review": tables.REVIEW,
-    "user": tables.USERS,
-}
