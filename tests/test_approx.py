@@ -51,10 +51,11 @@ def test_quantile_ranks(t):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
 
 
-def test_sample_bounds_and_reproducible(t):
-    sample = approx.sample_reviews_by_year(t.review, 0.01, seed=3)
+@pytest.mark.parametrize("seed", [3, 42])
+def test_sample_bounds_and_reproducible(t, seed):
+    sample = approx.sample_reviews_by_year(t.review, 0.01, seed=seed)
     assert sample.count() == sample.select("review_id").distinct().count()
-    again = approx.sample_reviews_by_year(t.review.repartition(5), 0.01, seed=3)
+    again = approx.sample_reviews_by_year(t.review.repartition(5), 0.01, seed=seed)
     assert sorted(r.review_id for r in sample.collect()) == sorted(r.review_id for r in again.collect())
     strata = {r.year: r.rows for r in approx.sample_strata(sample).collect()}
     unique = t.review.dropDuplicates(["review_id"])

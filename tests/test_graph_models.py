@@ -79,3 +79,11 @@ def test_dense_ids_are_a_permutation(spark):
     keys = spark.createDataFrame([(f"k{i % 37}",) for i in range(200)], "k string").repartition(6)
     ids = models.dense_ids(keys, "k", "ix").collect()
     assert sorted(r.ix for r in ids) == list(range(37))
+
+
+def test_recommendations_are_ranked_per_reviewer(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    recs = models.recommend_businesses(t.review, t.users, k=3, max_iter=3)
+    per_user = recs.groupBy("user_id").agg(F.collect_list("rank").alias("ranks")).collect()
+    assert per_user and all(sorted(r.ranks) == list(range(1, len(r.ranks) + 1)) and len(r.ranks) <= 3
+                            for r in per_user)
