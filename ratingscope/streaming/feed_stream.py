@@ -9,9 +9,10 @@ streaming DataFrame of feed lines; without a trigger it processes everything
 available and stops (how batch callers and tests obtain final results), and
 with one it keeps running and returns the query.
 
-No watermark drops data here: windowed counts keep their state for every
-window so that a line arriving hours out of order still counts in its own
-window.
+By default no watermark drops data: windowed counts keep their state for
+every window, so a line arriving hours out of order still counts in its own
+window.  The windowed jobs accept ``allowed_lateness`` to bound that state
+with an event-time watermark when dropping very late lines is acceptable.
 """
 
 from __future__ import annotations
@@ -52,6 +53,10 @@ def feed_stream(spark: SparkSession, feed: str | DataFrame, max_files_per_trigge
     return read_feed_stream(spark, feed, max_files_per_trigger)
 
 
+def _watermarked(lines: DataFrame, allowed_lateness: str | None) -> DataFrame:
+    return lines.withWatermark("received_at", allowed_lateness) if allowed_lateness else lines
+
+
 def run_to_end(stream: DataFrame, checkpoint: str, foreach_batch, output_mode: str = "update",
                trigger: dict | None = None) -> StreamingQuery:
     """Start the query through ``foreach_batch``.
@@ -187,9 +192,15 @@ HOURLY = T.StructType([
 
 def hourly_feed_arrivals(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
                          max_files_per_trigger: int | None = None,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Lines per UTC hour of arrival and feed, with blank and rejected counts (update mode)."""
-    lines = classify_lines(feed_stream(spark, feed, max_files_per_trigger))
+                         trigger: dict | None = None, allowed_lateness: str | None = None) -> StreamingQuery:
+    """Lines per UTC hour of arrival and feed, with blank and rejected counts (update mode).
+
+    ``allowed_lateness`` (for example ``"12 hours"``) sets an event-time
+    watermark so hours older than it are finalized and their state evicted;
+    lines arriving later than that are then dropped.  Without it every
+    window's state is kept and no line is ever dropped.
+    """
+    lines = classify_lines(_watermarked(feed_stream(spark, feed, max_files_per_trigger), allowed_lateness))
     counts = (lines.groupBy(F.window("received_at", "1 hour").alias("w"), "feed")
               .agg(F.count(F.lit(1)).alias("lines"),
                    F.count_if(F.col("status") == "blank").cast("long").alias("blank"),
@@ -236,9 +247,12 @@ TRENDING_COUNTS = T.StructType([
 
 def trending_businesses(spark: SparkSession, feed: str | DataFrame, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Review lines per business in 24-hour windows sliding by one hour (update mode)."""
-    reviews = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
+                        trigger: dict | None = None, allowed_lateness: str | None = None) -> StreamingQuery:
+    """Review lines per business in 24-hour windows sliding by one hour (update mode).
+
+    ``allowed_lateness`` bounds the window state as in :func:`hourly_feed_arrivals`.
+    """
+    reviews = (review_versions(_watermarked(feed_stream(spark, feed, max_files_per_trigger), allowed_lateness))
                .where(F.col("business_id").isNotNull()))
     counts = (reviews.groupBy(F.window("received_at", "24 hours", "1 hour").alias("w"), "business_id")
               .agg(F.count(F.lit(1)).alias("lines"))

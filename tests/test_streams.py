@@ -74,3 +74,16 @@ def test_continuous_trigger_from_a_stream_source(spark, feed_parts, tmp_path):
     finally:
         query.stop()
     assert rows(fs.hourly_arrivals_table(spark, sink)) == rows(be.hourly_feed_arrivals(fl))
+
+
+@pytest.mark.parametrize("name", ["hourly", "trending"])
+def test_watermark_bounded_state_keeps_lines_within_lateness(spark, feed_parts, tmp_path, name):
+    run, table, batch_formulation = JOBS[name]
+    fl, early, late = feed_parts
+    source = str(tmp_path / "feed_lines")
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    spark.read.parquet(early).write.parquet(source)
+    run(spark, source, sink, checkpoint, allowed_lateness="7 hours")
+    spark.read.parquet(late).write.mode("append").parquet(source)
+    run(spark, source, sink, checkpoint, allowed_lateness="7 hours")
+    assert rows(table(spark, sink)) == rows(batch_formulation(fl))
