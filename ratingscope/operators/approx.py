@@ -82,12 +82,11 @@ def sample_reviews_by_year(review: DataFrame, fraction: float = 0.01, seed: int
     Inclusion is decided by hashing the review id with the seed, so the same
     seed and input give the same sample whatever the partitioning, every
     stratum (review year, or undated) is sampled at the same rate, and copies
-    of one review are kept or dropped together.  Copies are collapsed after
-    sampling, so only the sample is shuffled.
+    of one review (which share every value) are kept or dropped together and
+    collapsed after sampling, so only the sample is shuffled.
     """
     picked = review.where(_uniform(F.col("review_id"), seed) < fraction)
-    return (picked.dropDuplicates(["review_id"])
-            .select("review_id", "business_id", "user_id", "stars", "date"))
+    return picked.select("review_id", "business_id", "user_id", "stars", "date").distinct()
 
 
 def sample_strata(sample: DataFrame) -> DataFrame:

@@ -19,9 +19,15 @@ def spread_null_key(key: Column, salt: Column) -> Column:
 
 
 def unique_reviews(review: DataFrame, *columns: str) -> DataFrame:
-    """Reviews taken once per review_id (copies share every value), projected first."""
+    """Reviews taken once per review_id, projected to ``columns`` first.
+
+    Rows that share a review_id are copies, so a distinct over the projected
+    columns keeps one row per review; unlike keeping the first row per id it
+    runs as a hash aggregation with map-side de-duplication rather than a
+    sort of every review.
+    """
     cols = ["review_id", *[c for c in columns if c != "review_id"]]
-    return review.select(*cols).dropDuplicates(["review_id"])
+    return review.select(*cols).distinct()
 
 
 def dedupe_reviews(review: DataFrame) -> DataFrame:
