@@ -13,66 +13,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_WS = "[ \\t\\r\\n]"
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*+"'
+# JSON white space.
+_WS = " \t\r\n"
 _DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 # Record kinds a feed line can hold; each is also the ``feed`` value of its lines.
 KINDS = ("business", "review", "user")
 
+# End marker appended after each line before parsing (as a JSON string, and
+# as the value it decodes to); no record line carries it.
+_END_JSON = '"\\u0000end-of-line\\u0000"'
+_END_VALUE = "\u0000end-of-line\u0000"
 
-def is_blank(line: Column) -> Column:
-    """Empty or white space only."""
-    return F.regexp_replace(line, _WS + "+", "") == ""
-
-
-_PAIR = r"\{\}|\[\]"
-_QUICK_PASSES = 6
-
-
-def _walk_closes_at_end(brackets: Column) -> Column:
-    """Bracket walk: depth returns to zero exactly once, at the end, never below zero."""
-    init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros"), F.lit(False).alias("negative"))
-
-    def step(acc, ch):
-        delta = (F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0))
-        depth = acc["depth"] + delta
-        return F.struct(depth.alias("depth"),
-                        (acc["zeros"] + F.when((depth == 0) & (delta != 0), 1).otherwise(0)).alias("zeros"),
-                        (acc["negative"] | (depth < 0)).alias("negative"))
 
-    walk = F.aggregate(F.split(brackets, ""), init, step)
-    return (walk["zeros"] == 1) & ~walk["negative"] & (walk["depth"] == 0)
+def is_blank(line: Column) -> Column:
+    """Empty or JSON white space only."""
+    return F.trim(line, F.lit(_WS)) == ""
 
 
-def _closes_at_end(line: Column) -> Column:
-    """True when the first top-level ``{`` of a line closes at its last non-space character.
+def parsed_object(line: Column) -> Column:
+    """The line as a variant when it is exactly one JSON object, else null.
 
-    String literals are blanked, leaving the bracket skeleton, which must be
-    ``{`` + X + ``}`` with X balanced.  X is reduced by removing innermost
-    pairs a few times (records nest shallowly); only a deeper skeleton falls
-    back to walking its brackets one by one.
+    The line is parsed as the array ``[line, END]``: the parse succeeds with
+    END as the second and last element only when the line holds one complete
+    JSON value followed by nothing but white space, so cut-off text, text
+    after the value and several values are all refused in the same parse.
+    The value must start with ``{`` to be an object.
     """
-    body = F.regexp_replace(line, f"^{_WS}+|{_WS}+$", "")
-    brackets = F.regexp_replace(F.regexp_replace(body, _STRING_LITERAL, '""'), r"[^\[\]{}]", "")
-    inner = F.substring(brackets, 2, F.length(brackets) - 2)
-    reduced = inner
-    for _ in range(_QUICK_PASSES):
-        reduced = F.regexp_replace(reduced, _PAIR, "")
-    shaped = body.startswith("{") & body.endswith("}") & (F.length(brackets) >= 2)
-    balanced = (F.when(reduced == "", F.lit(True))
-                .when(~reduced.rlike(_PAIR), F.lit(False))
-                .otherwise(_walk_closes_at_end(brackets)))
-    return shaped & balanced
-
-
-def parsed_object(line: Column) -> Column:
-    """The line as a variant when it is exactly one JSON object, else null."""
-    # A line whose first value starts with "{" and parses is an object; no
-    # need to build its schema to ask.
-    v = F.try_parse_json(line)
-    return F.when(v.isNotNull() & _closes_at_end(line), v)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit("," + _END_JSON + "]")))
+    whole = ((F.try_variant_get(wrapped, "$[1]", "string") == _END_VALUE)
+             & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+             & F.ltrim(line, F.lit(_WS)).startswith("{"))
+    return F.when(F.coalesce(whole, F.lit(False)), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def line_status(line: Column, parsed: Column) -> Column:
