@@ -128,6 +128,7 @@ def test_no_trusted_user_gives_empty_result_with_schema(spark):
     assert out.columns == ["category", "rank", "business_id", "name", "overall_stars", "year", "avg_stars"]
 
 
+# Made-up key values that file systems or partition folders could mangle.
 AWKWARD_KEYS = ["Tools/Hardware", "a=b %c", "", " padded ", "100", "null", "__HIVE_DEFAULT_PARTITION__",
                 "\u0001marked", "x\ny", "é 日本", "#?"]
 

@@ -49,6 +49,7 @@ def test_components_match_union_find(spark, data_root):
 
 
 def test_components_of_a_chain(spark):
+    # Made-up reviews forming a chain b3-u1-b2-u2-b1, a lone business and a pair.
     review = spark.createDataFrame(
         [("r1", "b3", "u1"), ("r2", "b2", "u1"), ("r3", "b2", "u2"), ("r4", "b1", "u2"), ("r5", "b9", None),
          ("r6", "b8", "u7"), ("r7", None, "u7")],

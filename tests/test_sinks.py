@@ -16,6 +16,7 @@ WIDE = T.StructType([T.StructField("Categories", T.StringType()), T.StructField(
 
 
 def test_csv_round_trip_keeps_awkward_strings(spark, scratch):
+    # Made-up values covering separators, quotes, line breaks, padding and non-ASCII text.
     data = [("a,b", "x", 1.0), ('say "hi"', "", 2.75), ("line\nbreak", None, None), ("  padded  ", "é 日本", 4.3333333333333),
             ("", "AZ", 0.1 + 0.2),
             ('"', "\\", 1.5), ("x\r\ny", '\\"', 2.0), (None, "é", -0.0)]
