@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -19,6 +20,8 @@ def norm(value):
         return tuple(norm(v) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(norm(v) for v in value)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        value = value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "isoformat"):
         return value.isoformat()
     return value
