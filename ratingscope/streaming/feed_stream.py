@@ -308,3 +308,38 @@ def reviewer_sessions(spark: SparkSession, feed: str | DataFrame, sink: str, che
 def sessions_table(spark: SparkSession, sink: str) -> DataFrame:
     rows = sinks.read_batches(spark, sink, SESSIONS)
     return sinks.latest_group(rows, "user_id").select(*SESSIONS.fieldNames())
+
+
+# ----------------------------------------------------------------------------- compaction
+
+def _newest_version(rows: DataFrame) -> DataFrame:
+    fields = [c for c in rows.columns if c != "review_id"]
+    newest = F.max_by(F.struct(*fields), F.struct("received_at", "line_id"))
+    return rows.groupBy("review_id").agg(newest.alias("_r")).select("review_id", "_r.*")
+
+
+def compact_review_ingest(spark: SparkSession, sink: str) -> None:
+    """Fold the review versions to one per review_id, and the quarantine batches, into snapshots."""
+    sinks.compact(spark, f"{sink}/versions", REVIEW_VERSION, _newest_version)
+    sinks.compact(spark, f"{sink}/quarantine", QUARANTINE, sinks.keep_all)
+
+
+def compact_running_average(spark: SparkSession, sink: str) -> None:
+    """Fold the per-business deltas into one summed row per business."""
+    sinks.compact(spark, sink, _DELTA, sinks.sum_by("business_id", ["d_reviews", "d_stars"]))
+
+
+def compact_hourly_arrivals(spark: SparkSession, sink: str) -> None:
+    sinks.compact(spark, sink, HOURLY, sinks.keep_latest(["window_start", "feed"]))
+
+
+def compact_daily_counts(spark: SparkSession, sink: str) -> None:
+    sinks.compact(spark, sink, DAILY, sinks.keep_latest(["day"]))
+
+
+def compact_trending(spark: SparkSession, sink: str) -> None:
+    sinks.compact(spark, sink, TRENDING_COUNTS, sinks.keep_latest(["window_start", "business_id"]))
+
+
+def compact_sessions(spark: SparkSession, sink: str) -> None:
+    sinks.compact(spark, sink, SESSIONS, sinks.keep_latest_group("user_id"))

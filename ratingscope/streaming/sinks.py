@@ -38,20 +38,65 @@ def batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All committed micro-batch rows of a sink (empty with ``schema`` when none)."""
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """Attempt paths recorded under ``folder/*/committed`` (one small record per output)."""
     try:
         records = (spark.read.schema("attempt string").option("recursiveFileLookup", "true")
-                   .json(f"{sink.rstrip('/')}/batches/*/committed"))
-        paths = [r.attempt for r in records.collect()]
+                   .json(f"{folder}/*/committed"))
+        return [r.attempt for r in records.collect()]
     except AnalysisException:
-        paths = []
+        return []
+
+
+def _number(path: str, prefix: str) -> int:
+    """The number in the ``prefix=NNN`` folder of an attempt path."""
+    return int(path.split(f"/{prefix}=")[1].split("/")[0])
+
+
+def _snapshot(spark: SparkSession, sink: str) -> tuple[str | None, int]:
+    """The newest compacted snapshot of a sink and the last batch it covers (-1 when none)."""
+    snapshots = {}
+    for path in _committed(spark, f"{sink.rstrip('/')}/snapshots"):
+        snapshots[_number(path, "upto")] = path
+    if not snapshots:
+        return None, -1
+    upto = max(snapshots)
+    return snapshots[upto], upto
+
+
+def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
+    """A sink's rows: its newest snapshot plus every committed micro-batch after it.
+
+    Empty, with ``schema``, when nothing is committed yet.
+    """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
+    snapshot, upto = _snapshot(spark, sink)
+    paths = [p for p in _committed(spark, f"{sink.rstrip('/')}/batches") if _number(p, "batch") > upto]
+    if snapshot is not None:
+        paths.append(snapshot)
     if not paths:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(*paths)
 
 
+def compact(spark: SparkSession, sink: str, schema, resolve) -> str | None:
+    """Fold a sink's rows up to its last committed batch into one snapshot.
+
+    ``resolve`` reduces the rows to what readers would derive from them,
+    keeping the batch column so later batches still take precedence.  Older
+    batch folders are left in place (nothing is deleted) but no longer read.
+    """
+    batches = [_number(p, "batch") for p in _committed(spark, f"{sink.rstrip('/')}/batches")]
+    _, upto = _snapshot(spark, sink)
+    if not batches or max(batches) <= upto:
+        return None
+    last = max(batches)
+    rows = read_batches(spark, sink, schema).where(F.col(BATCH_COL) <= last)
+    resolved = resolve(rows)
+    return publish(spark, f"{sink.rstrip('/')}/snapshots/upto={last:012d}",
+                   lambda path: resolved.write.parquet(path))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For update-mode sinks: each key's row from the newest batch that emitted it."""
     newest = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]), F.col(BATCH_COL))
@@ -65,3 +110,35 @@ def latest_group(rows: DataFrame, group: str) -> DataFrame:
     return (rows.withColumn("_newest", F.max(BATCH_COL).over(w))
             .where(F.col(BATCH_COL) == F.col("_newest"))
             .drop("_newest", BATCH_COL))
+
+
+# Ways to fold a sink's rows into a snapshot (each keeps the batch column).
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """Append-only sinks: every row stays."""
+    return rows
+
+
+def keep_latest(keys: Sequence[str]):
+    """Update-mode sinks: each key's row from its newest batch."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in keys]
+        return (rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH_COL)).alias("_r"))
+                .select(*keys, "_r.*"))
+    return resolve
+
+
+def keep_latest_group(group: str):
+    """Sinks that re-emit a whole group: the rows of each group's newest batch."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(group)
+        return (rows.withColumn("_newest", F.max(BATCH_COL).over(w))
+                .where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest"))
+    return resolve
+
+
+def sum_by(key: str, columns: Sequence[str]):
+    """Delta sinks: deltas summed per key."""
+    def resolve(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in columns], F.max(BATCH_COL).alias(BATCH_COL))
+    return resolve

@@ -87,3 +87,31 @@ def test_watermark_bounded_state_keeps_lines_within_lateness(spark, feed_parts,
     spark.read.parquet(late).write.mode("append").parquet(source)
     run(spark, source, sink, checkpoint, allowed_lateness="7 hours")
     assert rows(table(spark, sink)) == rows(batch_formulation(fl))
+
+
+COMPACT = {
+    "review_ingest": fs.compact_review_ingest,
+    "running_average": fs.compact_running_average,
+    "hourly": fs.compact_hourly_arrivals,
+    "daily": fs.compact_daily_counts,
+    "sessions": fs.compact_sessions,
+    "trending": fs.compact_trending,
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPACT))
+def test_compacted_sinks_read_the_same(spark, feed_parts, tmp_path, name):
+    run, table, batch_formulation = JOBS[name]
+    fl, early, late = feed_parts
+    source = str(tmp_path / "feed_lines")
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    spark.read.parquet(early).write.parquet(source)
+    run(spark, source, sink, checkpoint, max_files_per_trigger=1)
+    before = rows(table(spark, sink))
+    COMPACT[name](spark, sink)
+    assert rows(table(spark, sink)) == before
+    spark.read.parquet(late).write.mode("append").parquet(source)
+    run(spark, source, sink, checkpoint, max_files_per_trigger=2)
+    COMPACT[name](spark, sink)
+    COMPACT[name](spark, sink)
+    assert rows(table(spark, sink)) == rows(batch_formulation(fl))
