@@ -10,6 +10,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingscope.operators import business as biz
 from ratingscope.operators import (
@@ -469,3 +470,28 @@ def leader_churn_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Per category and year after its first ranked year: leaders kept from the previous ranked year."""
     t = Tables(spark, root)
     return trends.leader_churn_by_year(t.business, t.review, t.users)
+
+
+def sink_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Task 1 lines written one folder per category, as read back from those folders.
+
+    Categories without lines get no folder; every category name, however
+    awkward, reads back unchanged.
+    """
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "sink_by_category")
+    lines = tasks.category_leader_files(t.business, t.review, t.users)
+    sinks.write_lines_by_key(lines, "category", out, order_by="business_id")
+    return sinks.read_lines_by_key(spark, out, "category")
+
+
+def sink_delimited_report(spark: SparkSession, root: str) -> DataFrame:
+    """Task 2 and Task 3 reports written as key-ordered delimited text, as read back (report, line)."""
+    business = Tables(spark, root).business
+    out = new_run_dir(spark, "sink_delimited_report")
+    sinks.write_report(tasks.state_category_report(business), "state", f"{out}/state_category_report")
+    sinks.write_report(tasks.category_state_report(business), "category", f"{out}/category_state_report")
+    return (sinks.read_report(spark, f"{out}/state_category_report")
+            .select(F.lit("state_category_report").alias("report"), "line")
+            .unionByName(sinks.read_report(spark, f"{out}/category_state_report")
+                         .select(F.lit("category_state_report").alias("report"), "line")))
