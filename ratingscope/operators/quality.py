@@ -120,13 +120,17 @@ def data_quality_summary(business: DataFrame, review: DataFrame, users: DataFram
                .withColumn("_ukey", spread_null_key(F.col("user_id"), salt))
                .join(known_u, "_ukey", "left"))
     stars_ok_r = F.col("stars").isin(1.0, 2.0, 3.0, 4.0, 5.0)
-    r_row = flagged.agg(
+    # One pass over reviews: per review_id, its row count and how many of its
+    # rows fail each check (pre-aggregated per task), then one global sum.
+    per_review = flagged.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(~F.coalesce(stars_ok_r, F.lit(False))).alias("bad_stars"),
         F.count_if(iso_day(F.col("date")).isNull()).alias("bad_date"),
         F.count_if(F.col("_has_b").isNull()).alias("unknown_business"),
         F.count_if(F.col("_has_u").isNull()).alias("unknown_user"))
-    copies = review.groupBy("review_id").agg(F.count(F.lit(1)).alias("n"))
-    r_rep = copies.agg(F.sum(F.col("n") - 1).alias("repeated_row"))
+    r_row = per_review.agg(
+        F.sum(F.col("n") - 1).alias("repeated_row"),
+        *[F.sum(c).alias(c) for c in ("bad_stars", "bad_date", "unknown_business", "unknown_user")])
 
     u_counts = users.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -141,9 +145,8 @@ def data_quality_summary(business: DataFrame, review: DataFrame, users: DataFram
     zero = F.lit(0).cast("long")
     b_row = b_row.select(*[F.coalesce(F.col(c), zero).alias(c) for c in b_row.columns])
     u_row = u_row.select(*[F.coalesce(F.col(c), zero).alias(c) for c in u_row.columns])
-    r_rep = r_rep.select(F.coalesce(F.col("repeated_row"), zero).alias("repeated_row"))
+    r_row = r_row.select(*[F.coalesce(F.col(c), zero).alias(c) for c in r_row.columns])
     return (_as_checks(b_row, "business", ["null_id", "repeated_id", "bad_stars", "no_category"])
-            .unionByName(_as_checks(r_rep, "review", ["repeated_row"]))
-            .unionByName(_as_checks(r_row, "review", ["bad_stars", "bad_date", "unknown_business",
-                                                      "unknown_user"]))
+            .unionByName(_as_checks(r_row, "review", ["repeated_row", "bad_stars", "bad_date",
+                                                      "unknown_business", "unknown_user"]))
             .unionByName(_as_checks(u_row, "users", ["repeated_id", "bad_average", "no_votes"])))
