@@ -79,3 +79,9 @@ def test_trust_rule_reaches_the_scan(spark, t):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThan(review_count,1)" in text and "GreaterThan(votes.useful,0)" in text
+
+
+def test_quality_summary_reads_reviews_once(t):
+    text = plan(quality.data_quality_summary(t.business, t.review, t.users))
+    review_scans = [line for line in text.splitlines() if "FileScan parquet" in line and "review_id#" in line]
+    assert len(review_scans) == 1
