@@ -99,3 +99,9 @@ def test_custom_trust_bounds(spark, tables):
     assert rows(reviewers.trusted_reviewer_ids(users, stricter)) == [("u2",)]
     looser = TrustRule(average_high=5.5)
     assert ("u6",) in rows(reviewers.trusted_reviewer_ids(users, looser))
+
+
+def test_tab_separated_report_quotes_fields_holding_tabs(spark):
+    b = fixtures.business(spark, [("t1", "T", "OR", 4.0, ["Tea\tShop"])])
+    line = tasks.category_state_report(b, sep="\t").where("category = 'Tea\tShop'").first().line
+    assert line == '"Tea\tShop"\tOR\t4.0'
