@@ -21,36 +21,42 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_review_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated review table (newest version per review_id) streamed from the review feed."""
     sink, checkpoint = _paths(spark, "stream_review_ingest")
     fs.ingest_reviews(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.review_table(spark, sink)
 
 
 def stream_business_running_average(spark: SparkSession, root: str) -> DataFrame:
+    """Review count and mean rating per business kept current from the feed, edits counted once."""
     sink, checkpoint = _paths(spark, "stream_business_running_average")
     fs.business_running_average(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.running_average_table(spark, sink)
 
 
 def stream_hourly_feed_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per UTC hour of arrival and feed, with blank and unreadable counts."""
     sink, checkpoint = _paths(spark, "stream_hourly_feed_arrivals")
     fs.hourly_feed_arrivals(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.hourly_arrivals_table(spark, sink)
 
 
 def stream_daily_review_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Review lines per event day, split into on time (at most 7 days late) and late."""
     sink, checkpoint = _paths(spark, "stream_daily_review_counts")
     fs.daily_review_counts(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.daily_counts_table(spark, sink)
 
 
 def stream_reviewer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each reviewer's activity sessions, split by 30 idle minutes of arrival time."""
     sink, checkpoint = _paths(spark, "stream_reviewer_sessions")
     fs.reviewer_sessions(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.sessions_table(spark, sink)
 
 
 def stream_trending_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Top three businesses by arriving review lines in each sliding 24-hour window."""
     sink, checkpoint = _paths(spark, "stream_trending_businesses")
     fs.trending_businesses(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.trending_table(spark, sink)
