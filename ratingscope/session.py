@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast of small sides), UTC for day and hour
@@ -78,3 +78,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder under the shared root for one run of ``name``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/ratingscope-runs/{name}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared root and read it back.
+
+    Later steps start from the written rows: they neither repeat the work nor
+    carry its plan along, and a lost executor loses nothing.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
