@@ -26,10 +26,11 @@ TREES = 16
 DEPTH = 8               # minima in each tree's sequence
 LEAST_DEPTH = 3         # minima that candidates share at least
 LOOK_BACK = 64          # predecessors a document is held against in each tree
-BEST = 6                # similar predecessors it is linked with in each tree, the closest first
+BEST = 8                # similar predecessors it is linked with in each tree, the closest first
 SKETCH = 64             # bytes that estimate the similarity
 MARGIN = 0.16           # how far below the threshold an estimate may lie, over three standard errors
 REMEMBERED = 1_000_000
+FILTER_BITS = 2 ** 26   # of the bitmap that spares documents without candidates, 8 MB
 
 
 class WordHashes(dict):
@@ -64,10 +65,11 @@ def _multipliers() -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: (doc_id, n_shingles, content, signature).
+    """Per document: (doc_id, n_shingles, content, signature, sketch).
 
     ``content`` is equal for documents with equal sets and unique where the set
-    is empty.  ``signature`` holds the minima as 16-bit numbers, high byte first.
+    is empty.  ``signature`` holds the minima as 16-bit numbers, high byte first;
+    ``sketch`` holds the low bytes of the last ones.
     """
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, factors = WordHashes(), _multipliers()
@@ -85,16 +87,16 @@ def sign_documents(docs: DataFrame, words: int) -> DataFrame:
             content = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else b"empty %d" % i
                        for s, i in zip(sets, rows["doc_id"])]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": sizes, "content": content,
-                                "signature": [m.tobytes() for m in minima]})
+                                "signature": [m.tobytes() for m in minima],
+                                "sketch": [m.tobytes() for m in minima[:, -SKETCH:].astype(np.uint8)]})
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id long, n_shingles long, content binary, signature binary")
+        sign, "doc_id long, n_shingles long, content binary, signature binary, sketch binary")
 
 
 def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
     """Distinct pairs (one, other) that stand together in a tree and look similar."""
-    sketch = F.expr(f"substring(signature, {2 * (TREES * DEPTH - SKETCH) + 1}, {2 * SKETCH})")
-    entries = (signed.select("doc_id", sketch.alias("sketch"), "signature",
+    entries = (signed.select("doc_id", "sketch", "signature",
                              F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
                .select("tree", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path"),
                        "doc_id", "sketch"))
@@ -115,7 +117,7 @@ def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
             ids = np.concatenate([ids, rows["doc_id"].to_numpy()])
             paths = np.concatenate([paths, np.hstack([tree, path])])
             sketches = np.concatenate([sketches, np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8)
-                                       .reshape(-1, 2 * SKETCH)[:, 1::2]])
+                                       .reshape(-1, SKETCH)])
             found = []
             at = np.arange(old, len(ids))
             for back in range(1, LOOK_BACK + 1):
@@ -136,19 +138,38 @@ def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).distinct()
 
 
+def _bitmap_place(bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where Spark's bitmap functions keep a bit: (bucket, position), counted from bit 1."""
+    return np.where(bit > 0, 1 + (bit - 1) // 32768, 0), np.where(bit > 0, (bit - 1) % 32768, 0)
+
+
+def _candidate_filter(pairs: DataFrame) -> np.ndarray:
+    """A bitmap, of fixed size, with the bits of all ids in ``pairs`` set (and so of a few others)."""
+    bit = F.pmod(F.col("id"), F.lit(FILTER_BITS))
+    buckets = (pairs.select(F.explode(F.array("one", "other")).alias("id"))
+               .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
+    for row in buckets:
+        bits[row["bucket"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """The pairs whose full shingle sets reach ``similarity`` (shared over all, in whole hundredths)."""
     percent = round(100 * similarity)
-    named = pairs.select(F.col("one").alias("doc_id")).union(pairs.select("other")).distinct()
+    wanted = docs.sparkSession.sparkContext.broadcast(_candidate_filter(pairs))
 
     def collect(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for rows in batches:
+            bucket, position = _bitmap_place(rows["doc_id"].to_numpy() % FILTER_BITS)
+            rows = rows[(wanted.value[bucket, position >> 3] >> (position & 7) & 1).astype(bool)]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": [
                 shingle_set(text, words, hashes).tobytes() for text in rows["text"]]})
 
-    sets = materialize(docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
-                       .mapInPandas(collect, "doc_id long, shingles binary"), "shingles")
+    sets = materialize(docs.select("doc_id", "text").mapInPandas(
+        collect, "doc_id long, shingles binary"), "shingles")
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
