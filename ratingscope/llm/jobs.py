@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratingscope.llm import near_duplicates, pieces, quality, sharding
+from ratingscope.llm import (
+    context_mixing,
+    language,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pieces,
+    quality,
+    sharding,
+    unigram_counts,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,3 +46,28 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-equal texts that every document belongs to, by four-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), words=4, similarity=0.8)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's text is, by a model that has not seen one document in five."""
+    return context_mixing.score_held_out(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that has not seen one document in four."""
+    return language.predict_held_out(_table(spark, root, "documents"))
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents a mixture of evened-out sources, languages and topics takes."""
+    return mixing.sample_mixture(_table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return unigram_counts.count_tokens(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty nearest other vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, root, "embeddings"))
