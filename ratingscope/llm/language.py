@@ -28,6 +28,7 @@ SWITCH = 12.0               # penalty for a change of language, in natural-log u
 STRONGEST = 6.0             # how far one word can speak against a language
 SCRIPT_SHARE = 0.01         # of a language's letters that make a script its own
 REMEMBERED = 200_000
+WORDS_AT_ONCE = 10_000      # whose features are held together
 
 # First and last code points of the letters of each script; all others count as "other".
 SCRIPTS = {
@@ -114,10 +115,13 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     def counted(words: dict[str, dict[str, int]]) -> Iterator[pd.DataFrame]:
         # Slots from SLOTS on count the words of each script.
         for name, counts in words.items():
-            weights = np.fromiter(counts.values(), dtype=np.int64)
-            scripts, slots, owner = word_features(list(counts))
-            total = np.bincount(slots, weights[owner] * (scripts[owner] >= 0), SLOTS + len(SCRIPT_NAMES))
-            total[SLOTS:] = np.bincount(scripts[scripts >= 0], weights[scripts >= 0], len(SCRIPT_NAMES))
+            total = np.zeros(SLOTS + len(SCRIPT_NAMES))
+            found, times = list(counts), np.fromiter(counts.values(), dtype=np.int64)
+            for at in range(0, len(found), WORDS_AT_ONCE):
+                weights = times[at:at + WORDS_AT_ONCE]
+                scripts, slots, owner = word_features(found[at:at + WORDS_AT_ONCE])
+                total[:SLOTS] += np.bincount(slots, (weights * (scripts >= 0))[owner], SLOTS)
+                total[SLOTS:] += np.bincount(scripts[scripts >= 0], weights[scripts >= 0], len(SCRIPT_NAMES))
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": name, "slot": used.astype(np.int32), "n": total[used].astype(np.int64)})
 
@@ -145,15 +149,20 @@ class WordScores(dict):
         self.table = np.zeros((1, len(model.languages)), dtype=np.float32)
 
     def add(self, words: list[str]) -> None:
-        scripts, slots, owner = word_features(words)
-        scores = np.stack([np.bincount(owner, row[slots], len(words)) for row in self.model.scores], axis=1) / LONGEST
-        fitting = self.model.scripts[:, scripts].T
-        scores = np.where(fitting | ~fitting.any(axis=1, keepdims=True), scores, -np.inf)
-        scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -STRONGEST)
-        lettered = scripts >= 0
-        places = np.where(lettered, len(self.table) - 1 + np.cumsum(lettered), 0)
-        self.table = np.concatenate([self.table, scores[lettered].astype(np.float32)])
-        self.update(zip(words, places.tolist()))
+        tables, size = [self.table], len(self.table)
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            scripts, slots, owner = word_features(part)
+            scores = np.stack([np.bincount(owner, row[slots], len(part)) for row in self.model.scores], axis=1)
+            fitting = self.model.scripts[:, scripts].T
+            scores = np.where(fitting | ~fitting.any(axis=1, keepdims=True), scores / LONGEST, -np.inf)
+            scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -STRONGEST)
+            lettered = scripts >= 0
+            places = np.where(lettered, size - 1 + np.cumsum(lettered), 0)
+            tables.append(scores[lettered].astype(np.float32))
+            size += len(tables[-1])
+            self.update(zip(part, places.tolist()))
+        self.table = np.concatenate(tables)
 
 
 def label_words(scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ NOTICES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "Proprietary": ["All rights reserved."],
 }
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([^/a-z].*)?$"
+LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.8
 
 
