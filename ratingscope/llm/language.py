@@ -28,6 +28,7 @@ SWITCH = 12.0               # penalty for a change of language, in natural-log u
 STRONGEST = 6.0             # how far one word can speak against a language
 SCRIPT_SHARE = 0.01         # of a language's letters that make a script its own
 REMEMBERED = 200_000
+TEXTS_AT_ONCE = 4000        # that are labelled together
 WORDS_AT_ONCE = 10_000      # whose features are held together
 
 # First and last code points of the letters of each script; all others count as "other".
@@ -213,7 +214,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         languages = np.array([*shared.value.languages, UNKNOWN], dtype=object)
         known = WordScores(shared.value)
-        for rows in batches:
+        for rows in (batch.iloc[at:at + TEXTS_AT_ONCE] for batch in batches for at in range(0, len(batch), TEXTS_AT_ONCE)):
             if len(known) > REMEMBERED:
                 known = WordScores(shared.value)
             words = [(value or "").split() for value in rows[text]]
