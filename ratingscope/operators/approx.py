@@ -25,11 +25,12 @@ def approx_distinct_reviewers_per_business(review: DataFrame, lg_k: int = HLL_LG
     """Estimated distinct reviewers per business from mergeable HLL sketches.
 
     Sketches are built per task and merged per business, so a hot business
-    costs one sketch per task instead of shuffling its reviewer ids.
+    costs one sketch per task instead of shuffling its reviewer ids.  Sketches
+    pass over empty text, so ids are sketched behind a letter.
     """
     return (review.where(F.col("business_id").isNotNull())
             .groupBy("business_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).alias("reviewers")))
 
 
 def approx_heavy_hitter_businesses(review: DataFrame, share: float = 0.01) -> DataFrame:

@@ -42,14 +42,15 @@ def business_review_stats(review: DataFrame, users: DataFrame) -> DataFrame:
                .join(ids, "_ukey", "left")
                .withColumn("trusted", F.coalesce("trusted", F.lit(False))))
     good = usable_stars()
-    day = F.when(iso_day(F.col("date")).isNotNull(), F.col("date"))
+    # Days and years are compared as dates and numbers: text would force a sort-based aggregation.
+    day = iso_day(F.col("date"))
     return (flagged.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if("trusted").cast("long").alias("trusted_reviews"),
         F.avg(F.when(good, F.col("stars"))).alias("avg_stars"),
         F.avg(F.when(good & F.col("trusted"), F.col("stars"))).alias("trusted_avg"),
-        F.min(day).alias("first_date"),
-        F.max(day).alias("last_date")))
+        F.date_format(F.min(day), "yyyy-MM-dd").alias("first_date"),
+        F.date_format(F.max(day), "yyyy-MM-dd").alias("last_date")))
 
 
 def user_review_activity(review: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def user_review_activity(review: DataFrame) -> DataFrame:
     reviews = (unique_reviews(review, "business_id", "user_id", "stars", "date")
                .where(F.col("user_id").isNotNull()))
     good = usable_stars()
-    year = F.when(iso_day(F.col("date")).isNotNull(), F.substring("date", 1, 4))
+    year = F.year(iso_day(F.col("date")))
     per_pair = reviews.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(good, F.col("stars"))).alias("s"),
@@ -67,8 +68,8 @@ def user_review_activity(review: DataFrame) -> DataFrame:
         F.sum("n").alias("reviews"),
         F.count("business_id").alias("businesses"),
         (F.sum("s") / F.sum("c")).alias("avg_stars"),
-        F.min("y0").alias("first_year"),
-        F.max("y1").alias("last_year"))
+        F.lpad(F.min("y0").cast("string"), 4, "0").alias("first_year"),
+        F.lpad(F.max("y1").cast("string"), 4, "0").alias("last_year"))
 
 
 def reviewer_declared_vs_actual(users: DataFrame, review: DataFrame) -> DataFrame:

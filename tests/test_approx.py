@@ -73,3 +73,9 @@ def test_bloom_filter_keeps_all_trusted_reviews(t):
     extra = got.exceptAll(exact)
     assert extra.count() <= 0.01 * untrusted
     assert extra.where(F.col("user_id").isNull()).count() == 0
+
+
+def test_an_empty_reviewer_id_counts(spark):
+    review = spark.createDataFrame([("b", ""), ("b", "x"), ("c", ""), ("d", None)], "business_id string, user_id string")
+    found = {r.business_id: r.reviewers for r in approx.approx_distinct_reviewers_per_business(review).collect()}
+    assert found == {"b": 2, "c": 1, "d": 0}

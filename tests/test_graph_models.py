@@ -48,6 +48,14 @@ def test_components_match_union_find(spark, data_root):
     assert got == union_find_components(pairs, businesses)
 
 
+def test_components_of_a_long_chain(spark):
+    """Ids far apart along a chain still meet, in few rounds."""
+    nodes = [(i * 7919) % 2003 for i in range(2003)]
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long")
+    found = graph.connected_components(edges, "a", "b").collect()
+    assert len(found) == 2003 and {r.component for r in found} == {0}
+
+
 def test_components_of_a_chain(spark):
     # Made-up reviews forming a chain b3-u1-b2-u2-b1, a lone business and a pair.
     review = spark.createDataFrame(
