@@ -6,11 +6,10 @@ from ratingscope.functions.text import (
     csv_field,
     float32_text,
     iso_day,
-    month_of,
     year_of,
 )
 
 __all__ = [
     "DEFAULT_TRUST", "TrustRule", "always_quoted", "csv_field", "float32_text", "iso_day", "is_number",
-    "month_of", "trust_rule", "usable_stars", "year_of",
+    "trust_rule", "usable_stars", "year_of",
 ]

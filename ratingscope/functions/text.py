@@ -78,8 +78,3 @@ def iso_day(date: Column) -> Column:
     """The date a string names when it is exactly ``YYYY-MM-DD`` and a real day."""
     shaped = date.rlike(r"^\d{4}-\d{2}-\d{2}$")
     return F.when(shaped, F.try_to_timestamp(date, F.lit("yyyy-MM-dd")).cast("date"))
-
-
-def month_of(date: Column) -> Column:
-    """``YYYY-MM`` of a valid ISO day string, else null."""
-    return F.when(iso_day(date).isNotNull(), F.substring(date, 1, 7))

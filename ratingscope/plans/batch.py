@@ -131,7 +131,9 @@ def daily_batch_run(spark: SparkSession, business: DataFrame, review: DataFrame,
     rows = []
     for name, write in (("task1", task1), ("task2", task2), ("task3", task3)):
         folder = publish(spark, f"{out_root}/{name}", write, overwrite)
-        rows.append(sinks.read_report(spark, folder)
+        lines = (sinks.read_lines_by_key(spark, folder, "category") if name == "task1"
+                 else sinks.read_report(spark, folder))
+        rows.append(lines
                     .agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("rows")))
     out = rows[0]
     for r in rows[1:]:

@@ -71,6 +71,3 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
-
-    def feed_path(self) -> str:
-        return table_path(self.root, "feed_lines")

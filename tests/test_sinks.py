@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import types as T
 
@@ -81,3 +83,26 @@ def test_report_round_trip_in_key_order(spark, scratch):
     with pytest.raises(Exception):
         sinks.write_report(report, "state", scratch)
     sinks.write_report(report, "state", scratch, overwrite=True)
+
+
+def test_reports_of_any_size_and_state_read_back(spark, scratch):
+    # Made-up states: many ordinary ones, and ones that hold a quote or a line break.
+    states = [f"S{i:05d}" for i in range(20_000)] + ['5" pipe', "two\nlines"]
+    listed = spark.createDataFrame([(f"b{i}", "N", s, 4.0, ["Gifts", "Food"]) for i, s in enumerate(states)],
+                                   fixtures.BUSINESS)
+    report = reports.state_category_report(listed)
+    sinks.write_report(report, "state", scratch)
+    back = sorted(r.line for r in sinks.read_report(spark, scratch).collect())
+    assert back == sorted(f'{s},"Food",4.0,"Gifts",4.0' for s in states)
+    text = "".join(f.read_text() for f in sorted(Path(scratch).glob("part-*")))
+    assert text == "".join(f"{line}\n" for line in back)
+
+
+def test_leader_lines_with_many_quotes_read_back(spark, scratch):
+    # A made-up name that is mostly quotes and line breaks.
+    line = '"' + '""\n' * 20_000 + '",2012,4.0'
+    lines = spark.createDataFrame([("Food", "b1", line), ("Food", "b2", "Bo,2012,3.0")],
+                                  "category string, business_id string, line string")
+    sinks.write_lines_by_key(lines, "category", scratch, order_by="business_id")
+    assert rows(sinks.read_lines_by_key(spark, scratch, "category")) == sorted(
+        [("Food", line), ("Food", "Bo,2012,3.0")], key=repr)
