@@ -24,16 +24,19 @@ UNIT = 2.0 ** 53
 
 
 def learn_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 5000) -> PipelineModel:
-    """Cluster up to ``sample_rows`` documents by their words into topics numbered from 0.
+    """Cluster the documents of ``sample_rows`` ids by their words into topics numbered from 0.
 
-    The model adds the columns ``_words`` and ``_topic`` to rows with a column ``_text``.
+    The ids with the least hashes are taken, before any text is read.  The model
+    adds the columns ``_words`` and ``_topic`` to rows with a column ``_text``.
     """
+    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit("topics")), "doc_id").limit(sample_rows)
+    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.coalesce("text", F.lit("")).alias("_text"))
     steps = Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+"),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1024),
         Normalizer(inputCol="_counts", outputCol="_features"),
         KMeans(featuresCol="_features", predictionCol="_topic", k=topics, seed=1, maxIter=10)])
-    return steps.fit(docs.select(F.coalesce("text", F.lit("")).alias("_text")).limit(sample_rows))
+    return steps.fit(materialize(sample, "topic-sample"))
 
 
 def tempered_shares(totals: pd.Series, power: float) -> pd.Series:
