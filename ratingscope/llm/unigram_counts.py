@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame
 from ratingscope.llm.pieces import SEGMENT, SPACE, Vocabulary, read_vocabulary
 
 MOST_NODES = 1_500_000      # of a worker's trie, which then starts anew
+TOKEN_BITS = 32
+
+
+def _score(cost: float, tokens: int) -> int:
+    """One number that orders segmentations by cost, in millionths, then by tokens, and adds up both."""
+    return (round(cost * 1e6) << TOKEN_BITS) + tokens
 
 
 class PrefixTrie:
@@ -28,27 +34,35 @@ class PrefixTrie:
     """
 
     def __init__(self, costs: dict[str, float], byte_cost: float):
-        self.costs, self.byte_cost = costs, byte_cost
-        self.longest = max(map(len, costs), default=1)
+        self.byte_score = _score(byte_cost, 1)
+        # Every ending of a piece, with its score if it is a piece itself.
+        self.endings = ({piece[at:]: None for piece in costs for at in range(len(piece))}
+                        | {piece: _score(cost, 1) for piece, cost in costs.items()})
         self.clear()
 
     def clear(self) -> None:
-        self.nodes: dict[tuple[int, str], int] = {}
-        self.best: list[tuple[float, int]] = [(0.0, 0)]
+        self.nodes: dict[int, int] = {}
+        self.best = [0]
         self.counts: dict[str, int] = {}
 
-    def _extend(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        """The (cost, tokens) of the first ``end`` characters; ``path`` holds the nodes of all shorter prefixes."""
-        options = []
-        for start in range(max(0, end - self.longest), end):
-            cost = self.costs.get(word[start:end])
-            if cost is not None:
-                before = self.best[path[start]]
-                options.append((before[0] + cost, before[1] + 1))
-        if word[end - 1] not in self.costs:
-            before, size = self.best[path[end - 1]], len(word[end - 1].encode())
-            options.append((before[0] + size * self.byte_cost, before[1] + size))
-        return min(options)
+    def _extend(self, word: str, end: int, path: list[int]) -> int:
+        """The least score of the first ``end`` characters; ``path`` holds the nodes of all shorter prefixes."""
+        best, endings, least = self.best, self.endings, None
+        for start in range(end - 1, -1, -1):
+            ending = word[start:end]
+            if ending not in endings:
+                break
+            score = endings[ending]
+            if score is not None:
+                score += best[path[start]]
+                if least is None or score < least:
+                    least = score
+        last = word[end - 1]
+        if endings.get(last) is None:
+            score = best[path[end - 1]] + len(last.encode()) * self.byte_score
+            if least is None or score < least:
+                least = score
+        return least
 
     def count(self, word: str) -> int:
         """Tokens in the likeliest segmentation of ``word``."""
@@ -58,13 +72,13 @@ class PrefixTrie:
                 self.clear()
             path = [0]
             for end, character in enumerate(word, 1):
-                key = path[-1], character
+                key = path[-1] << 21 | ord(character)
                 node = self.nodes.get(key)
                 if node is None:
                     self.best.append(self._extend(word, end, path))
                     node = self.nodes[key] = len(self.best) - 1
                 path.append(node)
-            found = self.counts[word] = self.best[path[-1]][1]
+            found = self.counts[word] = self.best[path[-1]] & (1 << TOKEN_BITS) - 1
         return found
 
 
