@@ -36,7 +36,9 @@ def learn_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 5000) -> P
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1024),
         Normalizer(inputCol="_counts", outputCol="_features"),
         KMeans(featuresCol="_features", predictionCol="_topic", k=topics, seed=1, maxIter=10)])
-    return steps.fit(materialize(sample, "topic-sample"))
+    # Clustering fails on too few different rows, so one short text for each topic is always among them.
+    always = docs.sparkSession.createDataFrame([(str(n),) for n in range(topics)], "_text string")
+    return steps.fit(materialize(sample, "topic-sample").union(always))
 
 
 def tempered_shares(totals: pd.Series, power: float) -> pd.Series:

@@ -156,6 +156,13 @@ def test_mixture_of_odd_documents(spark, data_root):
     assert mixing.keep_mixture(docs).columns == docs.columns
 
 
+def test_mixture_without_usable_ids(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    assert mixing.sample_mixture(spark.createDataFrame([], schema)).collect() == []
+    found = mixing.sample_mixture(spark.createDataFrame([(None, "a b", None, None)], schema)).collect()
+    assert [(r.source, r.lang, r.tokens) for r in found] == [("(none)", "(none)", 2)]
+
+
 def test_licences(spark):
     # Made-up files: notices in headers, a licence file at two depths, and files that only mention terms.
     files = [("a/LICENSE", "MIT License\nPermission is hereby granted, free of charge, to any person"),
