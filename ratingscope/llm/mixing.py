@@ -56,13 +56,13 @@ def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], total: float, round
     """
     tokens = cells["tokens"].to_numpy(dtype=float)
     weights = tokens * (total / max(tokens.sum(), 1.0))
-    columns = [(cells[name].map({v: i for i, v in enumerate(shares.index)}).to_numpy(), shares.to_numpy() * total)
+    columns = [(cells[name].map({v: i for i, v in enumerate(shares.index)}).to_numpy(dtype=int), shares.to_numpy() * total)
                for name, shares in targets.items()]
     for _ in range(rounds):
         before = weights
         for codes, wanted in columns:
             held = np.bincount(codes, weights, len(wanted))
-            weights = np.minimum(weights * np.divide(wanted, held, out=np.ones_like(held), where=held > 0)[codes],
+            weights = np.minimum(weights * np.divide(wanted, held, out=np.ones_like(held, dtype=float), where=held > 0)[codes],
                                  tokens)
         if np.allclose(weights, before, rtol=1e-9, atol=1e-9):
             break
