@@ -3,10 +3,13 @@
 A document's signature is dealt to several trees, each a sequence of minima.
 Rows are sorted by tree and sequence, so documents that share a long prefix
 stand together.  A document looks back at its predecessors as long as they
-share ``LEAST_DEPTH`` minima: where few documents share a prefix that reaches
-shallow matches, and where many do, only the deepest.  Candidates whose
-sketches look similar are compared on their full sets, and the links found
-are followed to groups.
+share ``LEAST_DEPTH`` minima.  Candidates whose sketches look similar are
+compared on their full sets, and the links found are followed to groups.
+
+Where more documents share these minima than a document looks back at, that
+finds most groups but not every link.  The documents of such crowded runs are
+then joined on their rarest shingles, of which any two similar ones share at
+least one, as far as they are not in one group already.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.operators.graph import connected_components
@@ -26,9 +29,10 @@ TREES = 16
 DEPTH = 8               # minima in each tree's sequence
 LEAST_DEPTH = 3         # minima that candidates share at least
 LOOK_BACK = 64          # predecessors a document is held against in each tree
-BEST = 8                # similar predecessors it is linked with in each tree, the closest first
+BEST = 8                # similar predecessors it is linked with in each tree of a crowded run, the closest first
 SKETCH = 64             # bytes that estimate the similarity
-MARGIN = 0.16           # how far below the threshold an estimate may lie, over three standard errors
+MARGIN = 0.26           # how far below the threshold an estimate may lie, over five standard errors
+COUNTERS = 2 ** 20      # that tell frequent shingles from rare ones
 REMEMBERED = 1_000_000
 FILTER_BITS = 2 ** 26   # of the bitmap that spares documents without candidates, 8 MB
 
@@ -94,16 +98,33 @@ def sign_documents(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, content binary, signature binary, sketch binary")
 
 
-def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (one, other) that stand together in a tree and look similar."""
-    entries = (signed.select("doc_id", "sketch", "signature",
-                             F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-               .select("tree", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path"),
-                       "doc_id", "sketch"))
-    # Ranges, unlike hashes of a prefix, also split documents that share a whole path.
+def _forest(signed: DataFrame) -> DataFrame:
+    """Per document and tree: (tree, start, path, doc_id, sketch), where ``start`` holds the first minima of the path."""
+    return (signed.select("doc_id", "sketch", "signature",
+                          F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+            .select("tree", F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * LEAST_DEPTH})").alias("start"),
+                    F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})").alias("path"),
+                    "doc_id", "sketch"))
+
+
+def crowded_runs(signed: DataFrame) -> DataFrame:
+    """The (tree, start) that more documents share than one looks back at."""
+    return (_forest(signed).groupBy("tree", "start").agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > LOOK_BACK + 1).select("tree", "start"))
+
+
+def forest_candidates(signed: DataFrame, crowded: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (one, other) that stand together in a tree and look similar.
+
+    These are all such pairs, except in the ``crowded`` runs.
+    """
+    entries = (_forest(signed).join(crowded.withColumn("crowded", F.lit(True)), ["tree", "start"], "left")
+               .withColumn("crowded", F.col("crowded").isNotNull()))
+    # Ranges, unlike hashes, also split documents that share a whole path; only crowded runs are split.
     partitions = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (entries.repartitionByRange(partitions, "tree", "path", "doc_id")
-               .sortWithinPartitions("tree", "path", "doc_id"))
+    ordered = (entries.repartitionByRange(partitions, "tree", "start", F.when(F.col("crowded"), F.col("path")),
+                                          F.when(F.col("crowded"), F.col("doc_id")))
+               .sortWithinPartitions("tree", "path", "doc_id").select("tree", "path", "doc_id", "sketch", "crowded"))
     least = similarity - MARGIN
 
     def look_back(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,6 +139,7 @@ def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
             paths = np.concatenate([paths, np.hstack([tree, path])])
             sketches = np.concatenate([sketches, np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8)
                                        .reshape(-1, SKETCH)])
+            is_crowded = rows["crowded"].to_numpy(dtype=bool)
             found = []
             at = np.arange(old, len(ids))
             for back in range(1, LOOK_BACK + 1):
@@ -131,7 +153,8 @@ def forest_candidates(signed: DataFrame, similarity: float) -> DataFrame:
                                            "alike": alike[near]}))
             if found:
                 pairs = pd.concat(found).sort_values(["at", "alike"], ascending=[True, False], kind="stable")
-                yield pairs[pairs.groupby("at").cumcount() < BEST][["one", "other"]]
+                taken = (pairs.groupby("at").cumcount() < BEST) | ~is_crowded[pairs["at"] - old]
+                yield pairs.loc[taken.to_numpy(), ["one", "other"]]
             ids, paths, sketches = ids[-LOOK_BACK:], paths[-LOOK_BACK:], sketches[-LOOK_BACK:]
 
     pairs = ordered.mapInPandas(look_back, "one long, other long")
@@ -143,11 +166,10 @@ def _bitmap_place(bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(bit > 0, 1 + (bit - 1) // 32768, 0), np.where(bit > 0, (bit - 1) % 32768, 0)
 
 
-def _candidate_filter(pairs: DataFrame) -> np.ndarray:
-    """A bitmap, of fixed size, with the bits of all ids in ``pairs`` set (and so of a few others)."""
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap, of fixed size, with the bits of all ``ids`` (column id) set, and so of a few others."""
     bit = F.pmod(F.col("id"), F.lit(FILTER_BITS))
-    buckets = (pairs.select(F.explode(F.array("one", "other")).alias("id"))
-               .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
+    buckets = (ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect())
     bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), dtype=np.uint8)
     for row in buckets:
@@ -155,10 +177,9 @@ def _candidate_filter(pairs: DataFrame) -> np.ndarray:
     return bits
 
 
-def confirm_links(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The pairs whose full shingle sets reach ``similarity`` (shared over all, in whole hundredths)."""
-    percent = round(100 * similarity)
-    wanted = docs.sparkSession.sparkContext.broadcast(_candidate_filter(pairs))
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, shingles) of the documents with ``ids`` (column id), and of a few others."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
 
     def collect(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -168,9 +189,11 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, words: int, similarity: flo
             yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": [
                 shingle_set(text, words, hashes).tobytes() for text in rows["text"]]})
 
-    sets = materialize(docs.select("doc_id", "text").mapInPandas(
-        collect, "doc_id long, shingles binary"), "shingles")
+    return docs.select("doc_id", "text").mapInPandas(collect, "doc_id long, shingles binary")
 
+
+def confirm_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach a similarity (shared over all) of ``percent`` hundredths."""
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             linked = []
@@ -185,6 +208,75 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, words: int, similarity: flo
             .mapInPandas(compare, "one long, other long"))
 
 
+def _count_shingles(sets: DataFrame) -> np.ndarray:
+    """How many shingles of ``sets`` fall on each counter."""
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for rows in batches:
+            flat = np.frombuffer(b"".join(rows["shingles"]), dtype=np.uint64)
+            total += np.bincount((flat % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"counter": used, "n": total[used]})
+
+    sums = sets.select("shingles").mapInPandas(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    total = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in sums.toArrow().to_batches():
+        total[batch.column("counter").to_numpy()] = batch.column("n").to_numpy()
+    return total
+
+
+def rare_shingle_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (one, other) of different groups, among them all that reach ``percent`` hundredths.
+
+    ``sets`` has the columns doc_id, shingles and component, the group known so far.
+    With the shingles of all documents in one order, rare ones first, two similar sets
+    share one so early that enough others can follow in both.  Any order gives
+    the same links; the rarer its first shingles, the fewer pairs are compared.
+    """
+    counts = sets.sparkSession.sparkContext.broadcast(_count_shingles(sets))
+
+    def first_shingles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            parts = []
+            for shingles in rows["shingles"]:
+                found = np.frombuffer(shingles, dtype=np.uint64)
+                order = np.lexsort((found, counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]))
+                parts.append(found[order[:len(found) - -(-percent * len(found) // 100) + 1]])
+            lengths = [len(part) for part in parts]
+            if sum(lengths):
+                yield pd.DataFrame({
+                    "shingle": np.concatenate(parts).view(np.int64), "at": np.concatenate([np.arange(n) for n in lengths]),
+                    "doc_id": np.repeat(rows["doc_id"].to_numpy(), lengths),
+                    "size": np.repeat(rows["shingles"].map(len).to_numpy() // 8, lengths),
+                    "component": np.repeat(rows["component"].to_numpy(), lengths)})
+
+    entries = materialize(sets.select("doc_id", "shingles", "component").mapInPandas(
+        first_shingles, "shingle long, at long, doc_id long, size long, component long"), "first-shingles")
+    # Only pairs across groups matter, and one of the two is always outside the shingle's largest group.
+    groups = (entries.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                      F.count(F.lit(1)).alias("groups")).where(F.col("groups") > 1))
+    mixed = materialize(entries.join(groups.select("shingle", "largest"), "shingle")
+                        .withColumn("outside", F.col("component") != F.col("largest")).drop("largest"), "mixed-shingles")
+
+    def shared(sizes: Column) -> Column:
+        """The least number of shared shingles of two sets with ``sizes`` in total."""
+        return F.ceil(F.lit(percent) * sizes / F.lit(100 + percent) - 1e-9)
+
+    longer = mixed.select("shingle", "outside", *(F.col(c).alias(f"long_{c}") for c in ("at", "doc_id", "size", "component")))
+    shorter = (mixed.where(F.col("size") - F.col("at") >= shared(2 * F.col("size")))
+               .withColumn("outside", F.explode(F.when(F.col("outside"), F.array(F.lit(True), F.lit(False)))
+                                                .otherwise(F.array(F.lit(True))))))
+    pairs = longer.join(shorter, ["shingle", "outside"]).where(
+        (F.col("component") != F.col("long_component"))
+        & (F.struct("size", "doc_id") < F.struct("long_size", "long_doc_id"))
+        & (100 * F.col("size") >= percent * F.col("long_size"))
+        & (F.least(F.col("size") - F.col("at"), F.col("long_size") - F.col("long_at"))
+           >= shared(F.col("size") + F.col("long_size"))))
+    return pairs.select(F.least("doc_id", "long_doc_id").alias("one"),
+                        F.greatest("doc_id", "long_doc_id").alias("other")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group documents linked by near-equal texts.
 
@@ -200,9 +292,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0
     nodes = signed.groupBy("content").agg(F.min("doc_id").alias("node"))
     first = materialize(signed.where("n_shingles > 0").join(
         nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "distinct-signatures")
-    pairs = materialize(forest_candidates(first, similarity), "candidates")
-    links = confirm_links(pairs, docs, words, similarity)
-    components = connected_components(links, "one", "other")
+    percent = round(100 * similarity)
+    runs = materialize(crowded_runs(first), "crowded-runs")
+    crowded = materialize(_forest(first).join(runs, ["tree", "start"], "left_semi").select("doc_id").distinct(), "crowded")
+    pairs = materialize(forest_candidates(first, runs, similarity), "candidates")
+    ids = pairs.select(F.explode(F.array("one", "other")).alias("id")).union(crowded)
+    sets = materialize(shingle_sets(docs, ids, words), "shingles")
+    components = connected_components(confirm_links(pairs, sets, percent), "one", "other")
+    if not crowded.isEmpty():
+        components = materialize(components, "components")
+        known = (sets.join(crowded, "doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                 .withColumn("component", F.coalesce("component", "doc_id")))
+        rest = materialize(rare_shingle_candidates(materialize(known, "crowded-sets"), percent), "candidates")
+        links = confirm_links(rest, sets, percent).union(components)
+        components = connected_components(links, "one", "other")
     named = nodes.join(components, "node", "left").select(
         "content", F.coalesce("component", "node").alias("component_id"))
     return signed.join(named, "content").select(

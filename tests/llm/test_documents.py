@@ -126,6 +126,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.columns == ["doc_id", "text", "kept"] and kept.count() == len(set(group.values()))
 
 
+def test_near_duplicates_among_many_on_one_template(spark):
+    # All share 80 of 94 words (similarity 0.74), and each with its partner 4 more (0.81).
+    pairs = 1500
+    rows = [(i, " ".join([*(f"t{k}" for k in range(80)), *(f"p{i % pairs}-{k}" for k in range(4)),
+                          *(f"own{i}-{k}" for k in range(10))])) for i in range(2 * pairs)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % pairs for i, _ in rows}
+
+
 def test_shards_move_only_into_a_new_one(spark):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 0, "é").alias("text"))
     found = sharding.shard_documents(docs).toPandas()
