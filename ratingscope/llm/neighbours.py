@@ -2,11 +2,13 @@
 
 Vectors are projected on random Gaussian directions and cut into intervals; the
 intervals hit in one table name a bucket.  A query visits its own bucket and
-then those where a near vector most likely fell just beyond an interval's edge.
-All vectors found in any table are ranked by their exact inner product.
+then those where a near vector most likely fell just beyond an interval's edge,
+and goes on as long as too few vectors were in them.  All vectors found in any table are ranked by their exact inner product.
 
 Inner products are turned into distances first: with one more component that
 evens out the norms, the nearest vector is the one with the largest product.
+Vectors are hashed in bands of similar norms, so that a few long ones do not
+press all others into one bucket; a query visits every band.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from ratingscope.session import materialize
 
 BUCKET_PART = 4096          # vectors of a bucket that one group holds at most
 PENDING = 400_000           # candidates that a task gathers before it drops the worse ones
-KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93],
-                       dtype=np.uint64)
+KEY_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
+                        0xA0761D6478BD642F], dtype=np.uint64)
+DIRECTIONS = len(KEY_FACTORS) - 1       # of each table; a cell is the band and an interval for each direction
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,19 @@ class HashTables:
     probes: int = 60
     width: float = 1.2
 
+    def bands(self, vectors: np.ndarray) -> np.ndarray:
+        """How often the norm of each vector, doubled, still fits the longest."""
+        norms = np.linalg.norm(vectors, axis=1)
+        return np.maximum(np.floor(np.log2(self.longest / norms)), 0)
+
     def project(self, vectors: np.ndarray, table: int, is_query: bool) -> np.ndarray:
         random = np.random.default_rng(table)
-        directions = random.normal(size=(self.size + 1, len(KEY_FACTORS)))
-        shifts = random.uniform(size=len(KEY_FACTORS))
+        directions = random.normal(size=(self.size + 1, DIRECTIONS))
+        shifts = random.uniform(size=DIRECTIONS)
         norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-        scaled = vectors / (norms if is_query else self.longest)
-        rest = np.zeros_like(norms) if is_query else np.sqrt(np.maximum(1 - (norms / self.longest) ** 2, 0))
-        return np.hstack([scaled, rest]) @ directions / self.width + shifts
+        longest = norms if is_query else self.longest * 2.0 ** -self.bands(vectors)[:, None]
+        rest = np.sqrt(np.maximum(1 - (norms / longest) ** 2, 0))
+        return np.hstack([vectors / longest, rest]) @ directions / self.width + shifts
 
 
 def bucket_keys(cells: np.ndarray) -> np.ndarray:
@@ -78,21 +86,58 @@ def probe_cells(place: np.ndarray, probes: int) -> np.ndarray:
     return np.array(found)
 
 
-def _place(vectors: DataFrame, tables: HashTables, is_query: bool) -> DataFrame:
-    """(id, vector, table, bucket): the bucket of each vector per table, or all that a query visits."""
+class Occupied:
+    """The cells of one table and band that hold vectors, and how many."""
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray):
+        self.band, self.cells, self.counts, self.keys = cells[0, 0], cells[:, 1:], counts, bucket_keys(cells)
+        self.held = dict(zip(self.keys.tolist(), counts.tolist()))
+
+    def visit(self, place: np.ndarray, probes: int, least: int) -> list[int]:
+        """The buckets for one projected query: those among the first ``probes`` cells, and as many of the
+        following as it takes to meet ``least`` vectors, or all.
+        """
+        near = probe_cells(place, probes)
+        keys = [k for k in bucket_keys(np.hstack([np.full((len(near), 1), self.band), near])).tolist() if k in self.held]
+        if sum(self.held[k] for k in keys) < least:
+            beyond = np.maximum(np.maximum(self.cells - place, place - self.cells - 1), 0)
+            order = np.argsort((beyond ** 2).sum(axis=1), kind="stable")
+            enough = np.searchsorted(np.cumsum(self.counts[order]), least) + 1
+            keys = list({*keys, *self.keys[order[:enough]].tolist()})
+        return keys
+
+
+def _place_vectors(vectors: DataFrame, tables: HashTables) -> DataFrame:
+    """(id, vector, table, bucket, cell): where each vector lies in each table."""
     def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if not len(rows):
                 continue
             values = np.stack(rows["vector"]).astype(np.float64)
             for table in range(tables.tables):
-                projected = tables.project(values, table, is_query)
-                if is_query:
-                    cells = [probe_cells(p, tables.probes) for p in projected]
-                    found = rows.loc[rows.index.repeat([len(c) for c in cells])]
-                    yield found.assign(table=table, bucket=bucket_keys(np.concatenate(cells)))
-                else:
-                    yield rows.assign(table=table, bucket=bucket_keys(np.floor(projected)))
+                cells = np.hstack([tables.bands(values)[:, None], np.floor(tables.project(values, table, False))])
+                yield rows.assign(table=table, bucket=bucket_keys(cells), cell=list(cells.astype(np.int64)))
+
+    return vectors.mapInPandas(place, "id long, vector array<float>, table int, bucket long, cell array<long>")
+
+
+def _place_queries(vectors: DataFrame, tables: HashTables, buckets: pd.DataFrame, least: int) -> DataFrame:
+    """(id, vector, table, bucket): all ``buckets`` that each query visits."""
+    occupied: list[list[Occupied]] = [[] for _ in range(tables.tables)]
+    for (table, _), group in buckets.groupby(["table", buckets["cell"].str[0]]):
+        occupied[table].append(Occupied(np.stack(group["cell"]).astype(np.float64), group["rows"].to_numpy()))
+    shared = vectors.sparkSession.sparkContext.broadcast(occupied)
+
+    def place(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if not len(rows):
+                continue
+            values = np.stack(rows["vector"]).astype(np.float64)
+            for table, bands in enumerate(shared.value):
+                visited = [[key for band in bands for key in band.visit(p, tables.probes, least)]
+                           for p in tables.project(values, table, True)]
+                found = rows.loc[rows.index.repeat([len(keys) for keys in visited])]
+                yield found.assign(table=table, bucket=np.concatenate(visited).astype(np.int64))
 
     return vectors.mapInPandas(place, "id long, vector array<float>, table int, bucket long")
 
@@ -144,8 +189,8 @@ def nearest_neighbours(vectors: DataFrame, most: int = 20, every: int = 20, key:
                        vector: str = "embedding") -> DataFrame:
     """For each row whose ``key`` is divisible by ``every``, the ``most`` other rows with the largest inner product.
 
-    Returns (query_id, rank, vec_id, score), ties going to the smaller id; fewer rows where fewer
-    were found.  Vectors that are null, zero, hold null or non-finite components or have another
+    Returns (query_id, rank, vec_id, score), ties going to the smaller id; fewer rows only where
+    there are fewer other vectors.  Vectors that are null, zero, hold null or non-finite components or have another
     length than most rows take no part.  The search is approximate; every score is exact.
     """
     value = F.col(vector)
@@ -171,9 +216,13 @@ def nearest_neighbours(vectors: DataFrame, most: int = 20, every: int = 20, key:
     asked = materialize(usable.where(F.col("id") % every == 0).withColumnRenamed("id", "query_id")
                         .join(distinct, "vector").select("query_id", "id"), "queries")
 
-    points = materialize(_place(distinct.select("id", "vector"), tables, False), "points")
-    probes = _place(distinct.select("id", "vector").join(asked.select("id").distinct(), "id", "left_semi"), tables, True)
-    parts = points.groupBy("table", "bucket").agg(F.ceil(F.count(F.lit(1)) / BUCKET_PART).cast("int").alias("parts"))
+    points = materialize(_place_vectors(distinct.select("id", "vector"), tables), "points")
+    # A unit vector's projections span a few intervals, so the buckets do not grow with the vectors.
+    buckets = materialize(points.groupBy("table", "bucket").agg(F.first("cell").alias("cell"), F.count(F.lit(1)).alias("rows")),
+                          "buckets")
+    probes = _place_queries(distinct.select("id", "vector").join(asked.select("id").distinct(), "id", "left_semi"),
+                            tables, buckets.toPandas(), most + 1)
+    parts = buckets.select("table", "bucket", F.ceil(F.col("rows") / BUCKET_PART).cast("int").alias("parts"))
     place = ["table", "bucket", "part"]
     split = (points.join(parts, ["table", "bucket"])
              .select("id", "vector", "table", "bucket", F.pmod(F.hash("id"), "parts").alias("part"),

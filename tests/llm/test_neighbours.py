@@ -29,6 +29,18 @@ def test_neighbours_recall_and_scores(spark):
         assert same.sort_values("rank")["vec_id"].is_monotonic_increasing
 
 
+def test_every_query_finds_enough(spark):
+    draw = np.random.default_rng(3)
+    few = draw.normal(size=(15, 16))
+    few[1:] -= 4 * few[0]           # all others lie far from the query
+    many = draw.normal(size=(400, 16))
+    many[7] *= 1000                 # one is far longer than the rest
+    for vectors, queries, others in ((few, 1, 14), (many, 20, 20)):
+        rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+        found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).toPandas()
+        assert found.groupby("query_id").size().tolist() == [others] * queries
+
+
 def test_neighbours_of_nothing(spark):
     empty = spark.createDataFrame([(0, None)], "vec_id long, embedding array<float>")
     assert nearest_neighbours(empty).collect() == []
