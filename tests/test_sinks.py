@@ -85,6 +85,13 @@ def test_report_round_trip_in_key_order(spark, scratch):
     sinks.write_report(report, "state", scratch, overwrite=True)
 
 
+def test_report_is_read_from_its_text(spark, scratch):
+    lines = spark.createDataFrame([("AZ", 'AZ,"Food"\r'), ("NV", "NV,5\" pipe")], "state string, line string")
+    sinks.write_report(lines, "state", scratch)
+    spark.createDataFrame([("added",)], "line string").write.mode("append").text(scratch)
+    assert rows(sinks.read_report(spark, scratch)) == rows(lines.select("line").union(lines.selectExpr("'added'").limit(1)))
+
+
 def test_reports_of_any_size_and_state_read_back(spark, scratch):
     # Made-up states: many ordinary ones, and ones that hold a quote or a line break.
     states = [f"S{i:05d}" for i in range(20_000)] + ['5" pipe', "two\nlines"]
