@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.llm import (
     context_mixing,
     language,
+    lexical_search,
     mixing,
     near_duplicates,
     neighbours,
@@ -71,3 +72,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The twenty nearest other vectors of every twentieth embedding."""
     return neighbours.nearest_neighbours(_table(spark, root, "embeddings"))
+
+
+def matching_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's terms best."""
+    return lexical_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
