@@ -7,10 +7,15 @@ hashed into a single partition.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.functions import is_number, iso_day, usable_stars
+from ratingscope.functions import is_number, iso_day
 
 
 def spread_null_key(key: Column, salt: Column) -> Column:
@@ -35,38 +40,71 @@ def dedupe_reviews(review: DataFrame) -> DataFrame:
     return unique_reviews(review, "business_id", "user_id", "stars", "date")
 
 
+@dataclass(frozen=True)
+class Consumer:
+    """A reader of one table and the fields without which it cannot use a record."""
+
+    table: str
+    fields: tuple[str, ...]
+    dated: bool = False     # also needs a date of at least four characters
+
+    def complete(self, table: DataFrame) -> Column:
+        """True for rows that hold every needed field; NaN counts as missing."""
+        doubles = {f.name for f in table.schema.fields if f.dataType.typeName() == "double"}
+        kept = [is_number(F.col(c)) if c in doubles else F.col(c).isNotNull() for c in self.fields]
+        if self.dated:
+            kept.append(F.coalesce(F.length("date") >= 4, F.lit(False)))
+        return reduce(and_, kept)
+
+
+CONSUMERS = {
+    "trust": Consumer("users", ("user_id", "votes.useful", "review_count", "average_stars")),
+    "task1_business": Consumer("business", ("business_id", "name", "categories")),
+    "state_tasks": Consumer("business", ("state", "stars", "categories")),
+    "overall_average": Consumer("review", ("business_id", "user_id", "stars")),
+    "yearly_average": Consumer("review", ("business_id", "user_id", "stars", "date"), dated=True),
+}
+
+
 def record_completeness(business: DataFrame, review: DataFrame, users: DataFrame) -> DataFrame:
     """Kept and dropped row counts for each consumer of the raw tables.
 
     One aggregation per table computes every consumer reading that table.
     """
-    def tally(df: DataFrame, source: str, consumers: dict[str, Column]) -> DataFrame:
-        aggs = []
-        for name, kept in consumers.items():
-            aggs.append(F.count_if(kept).alias(f"{name}__kept"))
-        aggs.append(F.count(F.lit(1)).alias("_rows"))
-        row = df.agg(*aggs)
-        parts = [row.select(F.lit(name).alias("consumer"), F.lit(source).alias("source"),
-                            F.col(f"{name}__kept").cast("long").alias("kept"),
-                            (F.col("_rows") - F.col(f"{name}__kept")).cast("long").alias("dropped"))
-                 for name in consumers]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    overall = (F.col("business_id").isNotNull() & F.col("user_id").isNotNull() & usable_stars())
-    return (tally(users, "users", {
-                "trust": (F.col("user_id").isNotNull() & F.col("votes.useful").isNotNull()
-                          & F.col("review_count").isNotNull() & is_number(F.col("average_stars")))})
-            .unionByName(tally(business, "business", {
-                "task1_business": (F.col("business_id").isNotNull() & F.col("name").isNotNull()
-                                   & F.col("categories").isNotNull()),
-                "state_tasks": (F.col("state").isNotNull() & usable_stars()
-                                & F.col("categories").isNotNull())}))
-            .unionByName(tally(review, "review", {
-                "overall_average": overall,
-                "yearly_average": overall & (F.length("date") >= 4)})))
+    parts = []
+    for source, table in {"users": users, "business": business, "review": review}.items():
+        readers = [name for name, consumer in CONSUMERS.items() if consumer.table == source]
+        row = table.agg(F.count(F.lit(1)).alias("_rows"),
+                        *[F.count_if(CONSUMERS[name].complete(table)).cast("long").alias(name) for name in readers])
+        parts += [row.select(F.lit(name).alias("consumer"), F.lit(source).alias("source"),
+                             F.col(name).alias("kept"), (F.col("_rows") - F.col(name)).alias("dropped"))
+                  for name in readers]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Where drop_incomplete_records puts the needed fields, whichever table they come from.
+RECORD_FIELDS = {"business_id": "string", "user_id": "string", "name": "string", "state": "string", "stars": "double",
+                 "date": "string", "categories": "array<string>", "useful": "int", "review_count": "int",
+                 "average_stars": "double"}
+
+
+def drop_incomplete_records(business: DataFrame, review: DataFrame, users: DataFrame,
+                            consumers: Iterable[str] = tuple(CONSUMERS)) -> DataFrame:
+    """The records that hold every field that each of the ``consumers`` needs, one row per consumer and record.
+
+    Needed fields are copied as stored and all others are null.  Repeated rows stay; empty strings, empty lists
+    and numbers out of range do not make a record incomplete.
+    """
+    tables = {"business": business, "review": review, "users": users}
+    parts = []
+    for name in consumers:
+        consumer = CONSUMERS[name]
+        table = tables[consumer.table]
+        held = {field.split(".")[-1]: F.col(field) for field in consumer.fields}
+        parts.append(table.where(consumer.complete(table)).select(
+            F.lit(name).alias("consumer"),
+            *[held.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in RECORD_FIELDS.items()]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def orphan_reviews(review: DataFrame, business: DataFrame, users: DataFrame) -> DataFrame:

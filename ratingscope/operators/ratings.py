@@ -114,3 +114,18 @@ def distinct_category_businesses(business: DataFrame, review: DataFrame, users:
     avgs = business_avg_rating(review, users).select("business_id", "avg_stars")
     return (category_members(business).join(avgs, "business_id")
             .select("category", "business_id", "name", "avg_stars"))
+
+
+def helpfulness_weighted_ratings(review: DataFrame, users: DataFrame, review_votes: DataFrame) -> DataFrame:
+    """Per business: the mean of its trusted reviews weighted by 1 + useful votes, beside the plain mean.
+
+    Copies of a vote row count once; reviews without votes, or with a null or negative count, have none.
+    """
+    votes = review_votes.groupBy("review_id").agg(F.max("useful").alias("useful")).where(F.col("useful") > 0)
+    kept = kept_reviews(review.select("review_id", "business_id", "user_id", "stars"), users)
+    useful = F.coalesce("useful", F.lit(0)).cast("long")
+    return (kept.join(votes, "review_id", "left").withColumn("useful", useful)
+            .groupBy("business_id")
+            .agg((F.sum(F.col("stars") * (1 + F.col("useful"))) / F.sum(1 + F.col("useful"))).alias("weighted_avg"),
+                 F.avg("stars").alias("avg_stars"), F.sum("useful").alias("useful_votes"),
+                 F.count(F.lit(1)).alias("reviews")))

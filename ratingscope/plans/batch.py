@@ -23,7 +23,7 @@ from ratingscope.operators import ranking, ratings, reviewers
 from ratingscope.operators.business import category_members
 from ratingscope.plans import tasks
 from ratingscope.sources import sinks
-from ratingscope.sources.jsonlines import classify_lines, record_columns
+from ratingscope.sources.jsonlines import classify_lines, parse_records, record_columns
 from ratingscope.sources.tables import BUSINESS, REVIEW, USERS
 
 STAGE_SCHEMAS = {
@@ -191,3 +191,37 @@ def refresh_leaders_after_feed(spark: SparkSession, business: DataFrame, review:
     sinks.write_lines_by_key(tasks.lines_from_trends(trends), "category", f"{out_root}/by_category",
                              order_by="business_id")
     return trends
+
+
+def tasks_from_json_lines(spark: SparkSession, business: DataFrame, review: DataFrame, users: DataFrame,
+                          out_root: str) -> DataFrame:
+    """Run Tasks 1-3 on raw JSON lines and return every output line: (task, label, business_id, line).
+
+    Each input is a frame with a text column ``line``, as read from JSON-lines files.  Every line that is one JSON
+    object is a record; repeated ids all stay, and other lines are left out.  The lines are parsed once into typed
+    tables.  Below ``out_root``, Task 1 has one folder of lines per category; Tasks 2 and 3 are delimited text.
+    """
+    out_root = out_root.rstrip("/")
+    tables = {}
+    for kind, lines in {"business": business, "review": review, "user": users}.items():
+        records = parse_records(lines, kind)
+        records.write.parquet(f"{out_root}/records/{kind}")
+        tables[kind] = spark.read.schema(records.schema).parquet(f"{out_root}/records/{kind}")
+    none = F.lit(None).cast("string")
+    labelled = {
+        "task1": tasks.category_leader_files(tables["business"], tables["review"], tables["user"]).select(
+            F.col("category").alias("label"), "business_id", "line"),
+        "task2": tasks.state_category_report(tables["business"]).select(F.col("state").alias("label"), none.alias("business_id"), "line"),
+        "task3": tasks.category_state_report(tables["business"]).select(F.col("category").alias("label"), none.alias("business_id"), "line"),
+    }
+    results = []
+    for task, lines in labelled.items():
+        lines.write.parquet(f"{out_root}/rows/{task}")
+        rows = spark.read.schema(lines.schema).parquet(f"{out_root}/rows/{task}")
+        if task == "task1":
+            sinks.write_lines_by_key(rows.withColumnRenamed("label", "category"), "category", f"{out_root}/{task}",
+                                     order_by="business_id")
+        else:
+            sinks.write_report(rows, "label", f"{out_root}/{task}")
+        results.append(rows.select(F.lit(task).alias("task"), "label", "business_id", "line"))
+    return results[0].union(results[1]).union(results[2])

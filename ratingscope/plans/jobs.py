@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ratingscope.operators import business as biz
 from ratingscope.operators import (
-    approx, feed, graph, models, quality, ranking, ratings, reports, reviewers, stats, trends,
+    adjusted, approx, categories, feed, feed_effects, graph, history, models, publishing, quality, ranking, ratings, reports,
+    reviewers, stats, trends,
 )
 from ratingscope.plans import batch, tasks
 from ratingscope.session import new_run_dir
@@ -495,3 +496,97 @@ def sink_delimited_report(spark: SparkSession, root: str) -> DataFrame:
             .select(F.lit("state_category_report").alias("report"), "line")
             .unionByName(sinks.read_report(spark, f"{out}/category_state_report")
                          .select(F.lit("category_state_report").alias("report"), "line")))
+
+
+def drop_incomplete_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records that hold every field their consumer needs, for every consumer of the raw tables."""
+    t = Tables(spark, root)
+    return quality.drop_incomplete_records(t.business, t.review, t.users)
+
+
+def tasks_from_json_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Run all three tasks on the raw JSON lines of the feeds and return every output line."""
+    lines = Tables(spark, root).feed_lines
+    return batch.tasks_from_json_lines(spark, *(lines.where(F.col("feed") == kind) for kind in ("business", "review", "user")),
+                                       new_run_dir(spark, "tasks_from_json_lines"))
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Business ratings corrected for reviewers who always rate high or low."""
+    return adjusted.reviewer_adjusted_ratings(Tables(spark, root).review)
+
+
+def review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every review, exported or edited through the feed, with the time in which it held."""
+    t = Tables(spark, root)
+    return _write_and_read(spark, "review_history", history.review_history(t.review, t.feed_lines))
+
+
+def review_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Every review with its business's profile and its reviewer's trust, written in one folder per year."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "review_mart")
+    mart = publishing.review_mart(t.review, t.business, t.users)
+    sinks.write_table_by_key(mart, "year", out)
+    return sinks.read_table_by_key(spark, out, mart.schema)
+
+
+def leader_changes_after_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses that enter, leave or move within a category's five leaders once the feeds are merged."""
+    t = Tables(spark, root)
+    return feed_effects.leader_changes_after_feed(t.business, t.review, t.users, t.feed_lines)
+
+
+def reviewer_trust_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """How many reviewers gain, keep or lose trust when the user feed is merged."""
+    t = Tables(spark, root)
+    return feed_effects.reviewer_trust_transitions(t.users, t.feed_lines)
+
+
+def feed_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered line when the feeds are merged."""
+    t = Tables(spark, root)
+    return feed_effects.feed_line_outcomes(t.feed_lines, t.business, t.review, t.users)
+
+
+def category_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Change of the yearly leaders' mean rating from each category's first to its last ranked year."""
+    t = Tables(spark, root)
+    return trends.category_rating_drift(t.business, t.review, t.users)
+
+
+def reviewer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the reviewers who started in a year, how many still wrote reviews in each later year."""
+    return trends.reviewer_cohort_retention(Tables(spark, root).review)
+
+
+def business_rating_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each business's trusted rating shifted most, with its means before and after."""
+    t = Tables(spark, root)
+    return trends.business_rating_shifts(t.review, t.users)
+
+
+def helpfulness_weighted_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: the trusted mean in which useful reviews count more, beside the plain one."""
+    t = Tables(spark, root)
+    return ratings.helpfulness_weighted_ratings(t.review, t.users, t.review_votes)
+
+
+def business_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One page of data per business, also written as JSON lines."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "business_pages")
+    publishing.business_pages(t.business, t.review, t.users).write.parquet(f"{out}/rows")
+    pages = spark.read.parquet(f"{out}/rows")
+    pages.write.option("ignoreNullFields", False).json(f"{out}/pages")
+    return pages
+
+
+def unify_category_names(spark: SparkSession, root: str) -> DataFrame:
+    """One name for category spellings that differ only in case or spacing; also writes the renamed business table."""
+    business = Tables(spark, root).business
+    out = new_run_dir(spark, "unify_category_names")
+    categories.unify_category_names(business).write.parquet(f"{out}/names")
+    names = spark.read.parquet(f"{out}/names")
+    categories.rename_categories(business, names).write.parquet(f"{out}/business")
+    return names

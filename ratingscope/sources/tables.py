@@ -44,7 +44,15 @@ FEED_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-SCHEMAS = {"business": BUSINESS, "review": REVIEW, "users": USERS, "feed_lines": FEED_LINES}
+REVIEW_VOTES = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("useful", T.IntegerType()),
+    T.StructField("funny", T.IntegerType()),
+    T.StructField("cool", T.IntegerType()),
+])
+
+SCHEMAS = {"business": BUSINESS, "review": REVIEW, "users": USERS, "feed_lines": FEED_LINES,
+           "review_votes": REVIEW_VOTES}
 
 
 def table_path(root: str, name: str) -> str:
