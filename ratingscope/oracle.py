@@ -2,7 +2,7 @@
 
 Each statement lives in a ``.sql`` file named after its query, beside the
 operators, and reads views named ``business``, ``review``, ``users`` and
-``feed_lines``.
+``feed_lines``, some ``review_votes``.
 """
 
 from __future__ import annotations

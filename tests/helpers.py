@@ -8,7 +8,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("business", "review", "users", "feed_lines")
+TABLES = ("business", "review", "users", "feed_lines", "review_votes")
 
 
 def norm(value):
