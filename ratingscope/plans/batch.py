@@ -22,6 +22,7 @@ from ratingscope.operators import feed as feed_ops
 from ratingscope.operators import ranking, ratings, reviewers
 from ratingscope.operators.business import category_members
 from ratingscope.plans import tasks
+from ratingscope.session import path_is_missing
 from ratingscope.sources import sinks
 from ratingscope.sources.jsonlines import classify_lines, parse_records, record_columns
 from ratingscope.sources.tables import BUSINESS, REVIEW, USERS
@@ -48,7 +49,9 @@ def finished_attempt(spark: SparkSession, base: str) -> str | None:
     try:
         records = (spark.read.schema("attempt string")
                    .option("recursiveFileLookup", "true").json(f"{base.rstrip('/')}/committed"))
-    except AnalysisException:
+    except AnalysisException as missing:
+        if not path_is_missing(missing):
+            raise
         return None
     return records.agg(F.max("attempt")).first()[0]
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.session import new_run_dir
-from ratingscope.sources.tables import table_path
+from ratingscope.sources.tables import read_table, table_path
 from ratingscope.streaming import feed_stream as fs
 
 
@@ -60,3 +60,10 @@ def stream_trending_businesses(spark: SparkSession, root: str) -> DataFrame:
     sink, checkpoint = _paths(spark, "stream_trending_businesses")
     fs.trending_businesses(spark, table_path(root, "feed_lines"), sink, checkpoint)
     return fs.trending_table(spark, sink)
+
+
+def stream_review_trust(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each arriving review's writer was trusted, by what was known about them when it arrived."""
+    sink, checkpoint = _paths(spark, "stream_review_trust")
+    fs.review_trust(spark, table_path(root, "feed_lines"), read_table(spark, root, "users"), sink, checkpoint)
+    return fs.review_trust_table(spark, sink)

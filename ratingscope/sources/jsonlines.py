@@ -5,7 +5,7 @@ fields are taken by JSON type, and numbers may arrive quoted ("4.0") or
 fractional.  A line counts as a record only when it is exactly one JSON
 object: cut-off text, bare words, arrays, ``null``, numbers, or anything
 after the closing brace are rejected.  Blank lines are skipped, never
-rejected.
+rejected.  Where an object repeats a key, its last value counts.
 """
 
 from __future__ import annotations
@@ -120,6 +120,7 @@ def record_columns(kind: str, v: Column) -> list[Column]:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``_v`` (the parsed object or null) and ``status`` to a frame with a ``line`` column."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (lines.withColumn("_v", parsed_object(F.col("line")))
             .withColumn("status", line_status(F.col("line"), F.col("_v"))))
 

@@ -6,13 +6,14 @@ streaming job holds once it has consumed every line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.feed import days_late, event_day, newest_versions, parse_review_feed
+from ratingscope.operators.feed import days_late, event_day, newest_versions, parse_review_feed, parse_user_feed
 from ratingscope.operators.ranking import top_k
+from ratingscope.operators.reviewers import trusted_reviewer_ids
 from ratingscope.sources.jsonlines import classify_lines
-from ratingscope.streaming.state import SESSION_GAP_SECONDS
+from ratingscope.streaming.arrivals import SESSION_GAP_SECONDS, line_sessions, trust_on_arrival, trust_records
 
 
 def newest_reviews(feed_lines: DataFrame) -> DataFrame:
@@ -49,15 +50,12 @@ def daily_review_counts(feed_lines: DataFrame, lateness_days: int = 7) -> DataFr
 
 
 def reviewer_sessions(feed_lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    lines = parse_review_feed(feed_lines).where(F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("received_at", "line_id")
-    gap = F.unix_micros("received_at") - F.lag(F.unix_micros("received_at")).over(w)
-    starts = lines.withColumn("_new", F.when(gap.isNull() | (gap >= gap_seconds * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("user_id", "_session")
-            .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("lines"))
-            .drop("_session"))
+    return line_sessions(parse_review_feed(feed_lines), gap_seconds)
+
+
+def review_trust(feed_lines: DataFrame, users: DataFrame) -> DataFrame:
+    reviews = parse_review_feed(feed_lines).select("line_id", "review_id", "user_id", "received_at")
+    return trust_on_arrival(reviews, trust_records(parse_user_feed(feed_lines)), trusted_reviewer_ids(users))
 
 
 def trending_businesses(feed_lines: DataFrame, k: int = 3) -> DataFrame:

@@ -25,12 +25,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ratingscope.operators.feed import days_late, event_day
+from ratingscope.operators.feed import days_late, event_day, parse_feed
 from ratingscope.operators.ranking import top_k
+from ratingscope.operators.reviewers import trusted_reviewer_ids
+from ratingscope.session import materialize
 from ratingscope.sources.jsonlines import classify_lines, record_columns
 from ratingscope.sources.tables import FEED_LINES
 from ratingscope.streaming import sinks
-from ratingscope.streaming.state import session_updates, version_deltas
+from ratingscope.streaming.arrivals import line_sessions, merge_sessions, trust_on_arrival, trust_records
+from ratingscope.streaming.state import version_deltas
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed lines at ``path`` (a Parquet file or folder) as a stream with the declared schema."""
@@ -271,10 +274,6 @@ def trending_table(spark: SparkSession, sink: str, k: int = 3) -> DataFrame:
 
 # ----------------------------------------------------------------------------- sessions
 
-_SESSIONS_STATE = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("lines", T.ArrayType(T.LongType())),
-])
 SESSIONS = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampType()),
     T.StructField("session_end", T.TimestampType()), T.StructField("lines", T.LongType()),
@@ -286,28 +285,65 @@ def reviewer_sessions(spark: SparkSession, feed: str | DataFrame, sink: str, che
                       trigger: dict | None = None) -> StreamingQuery:
     """Stream each reviewer's review lines into activity sessions split by idle gaps.
 
-    Sessions follow arrival time, not line order, and a late line that
-    bridges two sessions merges them; each batch re-emits the full session
-    list of every reviewer it touched.
+    Sessions follow arrival time, not line order.  Each batch publishes only the parts of sessions that its own
+    lines make up, and :func:`sessions_table` joins parts that belong together.  So nothing is held in memory
+    between batches, however long a reviewer stays active, and a late line still joins or bridges old sessions.
     """
-    reviews = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
-               .where(F.col("user_id").isNotNull())
-               .select("user_id", F.unix_micros("received_at").alias("t_us")))
-    out = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("start_us", T.LongType()),
-                        T.StructField("end_us", T.LongType()), T.StructField("lines", T.LongType())])
-    sessions = reviews.groupBy("user_id").applyInPandasWithState(
-        session_updates, out, _SESSIONS_STATE, "update", GroupStateTimeout.NoTimeout)
+    reviews = review_versions(feed_stream(spark, feed, max_files_per_trigger)).select("user_id", "received_at")
+    return run_to_end(reviews, checkpoint, sinks.batch_writer(sink, line_sessions), output_mode="append", trigger=trigger)
 
-    def as_rows(batch: DataFrame) -> DataFrame:
-        return batch.select("user_id", F.timestamp_micros("start_us").alias("session_start"),
-                            F.timestamp_micros("end_us").alias("session_end"), "lines")
 
-    return run_to_end(sessions, checkpoint, sinks.batch_writer(sink, as_rows), trigger=trigger)
+def sessions_table(spark: SparkSession, sink: str) -> DataFrame:
+    return merge_sessions(sinks.read_batches(spark, sink, SESSIONS)).select(*SESSIONS.fieldNames())
 
 
-def sessions_table(spark: SparkSession, sink: str) -> DataFrame:
-    rows = sinks.read_batches(spark, sink, SESSIONS)
-    return sinks.latest_group(rows, "user_id").select(*SESSIONS.fieldNames())
+# ----------------------------------------------------------------------------- trust on arrival
+
+_REVIEW_LINE = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("review_id", T.StringType()),
+    T.StructField("user_id", T.StringType()), T.StructField("received_at", T.TimestampType()),
+])
+_TRUST_RECORD = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("line_id", T.LongType()), T.StructField("passes", T.BooleanType()),
+])
+REVIEW_TRUST = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("review_id", T.StringType()),
+    T.StructField("user_id", T.StringType()), T.StructField("user_line_id", T.LongType()),
+    T.StructField("trusted", T.BooleanType()),
+])
+
+
+def review_trust(spark: SparkSession, feed: str | DataFrame, users: DataFrame, sink: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Stream review lines into decisions on whether their writers were trusted when the lines arrived.
+
+    Reviewer records come on the same feed, and ``users`` speaks for reviewers without one.  Each batch decides on
+    its own reviews, and again on earlier ones whose writers it brings records for, as a record may be read
+    after reviews that arrived later.
+    """
+    trusted = materialize(trusted_reviewer_ids(users), "trusted-ids")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        sinks.publish_batch(trust_records(parse_feed(batch, "user")), f"{sink}/records", batch_id)
+        sinks.publish_batch(parse_feed(batch, "review").select(*_REVIEW_LINE.fieldNames()), f"{sink}/reviews", batch_id)
+        records = sinks.read_batches(session, f"{sink}/records", _TRUST_RECORD)
+        reviews = sinks.read_batches(session, f"{sink}/reviews", _REVIEW_LINE)
+        new = F.col(sinks.BATCH_COL) == batch_id
+        writers = records.where(new).select("user_id").distinct()
+        affected = reviews.where(new).unionByName(reviews.where(~new).join(writers, "user_id", "left_semi"))
+        known = records.join(affected.select("user_id").distinct(), "user_id", "left_semi")
+        sinks.publish_batch(trust_on_arrival(affected, known, trusted), f"{sink}/decisions", batch_id)
+
+    lines = feed_stream(spark, feed, max_files_per_trigger).where(F.col("feed").isin("review", "user"))
+    return run_to_end(lines, checkpoint, write, output_mode="append", trigger=trigger)
+
+
+def review_trust_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest decision on each review line."""
+    rows = sinks.read_batches(spark, f"{sink}/decisions", REVIEW_TRUST)
+    return sinks.latest_per_key(rows, ["line_id"]).select(*REVIEW_TRUST.fieldNames())
 
 
 # ----------------------------------------------------------------------------- compaction
@@ -342,4 +378,12 @@ def compact_trending(spark: SparkSession, sink: str) -> None:
 
 
 def compact_sessions(spark: SparkSession, sink: str) -> None:
-    sinks.compact(spark, sink, SESSIONS, sinks.keep_latest_group("user_id"))
+    """Join the parts of sessions published so far."""
+    sinks.compact(spark, sink, SESSIONS, lambda parts: merge_sessions(parts).withColumn(sinks.BATCH_COL, F.lit(-1).cast("long")))
+
+
+def compact_review_trust(spark: SparkSession, sink: str) -> None:
+    """Fold the decisions to the newest on each line, and the batches of records and reviews into one table each."""
+    sinks.compact(spark, f"{sink}/decisions", REVIEW_TRUST, sinks.keep_latest(["line_id"]))
+    sinks.compact(spark, f"{sink}/records", _TRUST_RECORD, sinks.keep_all)
+    sinks.compact(spark, f"{sink}/reviews", _REVIEW_LINE, sinks.keep_all)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingscope.plans.batch import publish
+from ratingscope.session import path_is_missing
 
 BATCH_COL = "_batch"
 
@@ -38,30 +39,29 @@ def batch_writer(sink: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    """Attempt paths recorded under ``folder/*/committed`` (one small record per output)."""
+def _committed(spark: SparkSession, folder: str, prefix: str, above: int = -1) -> dict[int, str]:
+    """The attempt that counts for each number in ``folder/prefix=NNN``, for numbers above ``above``.
+
+    Two drivers may both have recorded an attempt, when one took over from another that was still running.  The
+    newest counts, as for :func:`ratingscope.plans.batch.finished_attempt`.
+    """
     try:
         records = (spark.read.schema("attempt string").option("recursiveFileLookup", "true")
-                   .json(f"{folder}/*/committed"))
-        return [r.attempt for r in records.collect()]
-    except AnalysisException:
-        return []
-
-
-def _number(path: str, prefix: str) -> int:
-    """The number in the ``prefix=NNN`` folder of an attempt path."""
-    return int(path.split(f"/{prefix}=")[1].split("/")[0])
+                   .json(f"{folder.rstrip('/')}/*/committed"))
+    except AnalysisException as missing:
+        if not path_is_missing(missing):
+            raise
+        return {}
+    number = F.regexp_extract("attempt", f"/{prefix}=([0-9]+)/[^/]*$", 1).cast("long")
+    newest = records.groupBy(number.alias("number")).agg(F.max("attempt").alias("attempt"))
+    return {r.number: r.attempt for r in newest.where(F.col("number") > above).collect()}
 
 
 def _snapshot(spark: SparkSession, sink: str) -> tuple[str | None, int]:
     """The newest compacted snapshot of a sink and the last batch it covers (-1 when none)."""
-    snapshots = {}
-    for path in _committed(spark, f"{sink.rstrip('/')}/snapshots"):
-        snapshots[_number(path, "upto")] = path
-    if not snapshots:
-        return None, -1
-    upto = max(snapshots)
-    return snapshots[upto], upto
+    snapshots = _committed(spark, f"{sink.rstrip('/')}/snapshots", "upto")
+    upto = max(snapshots, default=-1)
+    return snapshots.get(upto), upto
 
 
 def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
@@ -71,7 +71,7 @@ def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
     """
     full = T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])
     snapshot, upto = _snapshot(spark, sink)
-    paths = [p for p in _committed(spark, f"{sink.rstrip('/')}/batches") if _number(p, "batch") > upto]
+    paths = list(_committed(spark, f"{sink.rstrip('/')}/batches", "batch", upto).values())
     if snapshot is not None:
         paths.append(snapshot)
     if not paths:
@@ -86,9 +86,9 @@ def compact(spark: SparkSession, sink: str, schema, resolve) -> str | None:
     keeping the batch column so later batches still take precedence.  Older
     batch folders are left in place (nothing is deleted) but no longer read.
     """
-    batches = [_number(p, "batch") for p in _committed(spark, f"{sink.rstrip('/')}/batches")]
     _, upto = _snapshot(spark, sink)
-    if not batches or max(batches) <= upto:
+    batches = _committed(spark, f"{sink.rstrip('/')}/batches", "batch", upto)
+    if not batches:
         return None
     last = max(batches)
     rows = read_batches(spark, sink, schema).where(F.col(BATCH_COL) <= last)
@@ -104,14 +104,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "_r.*").drop(BATCH_COL))
 
 
-def latest_group(rows: DataFrame, group: str) -> DataFrame:
-    """For sinks that re-emit a whole group: rows of each group's newest batch."""
-    w = Window.partitionBy(group)
-    return (rows.withColumn("_newest", F.max(BATCH_COL).over(w))
-            .where(F.col(BATCH_COL) == F.col("_newest"))
-            .drop("_newest", BATCH_COL))
-
-
 # Ways to fold a sink's rows into a snapshot (each keeps the batch column).
 
 def keep_all(rows: DataFrame) -> DataFrame:
@@ -128,15 +120,6 @@ def keep_latest(keys: Sequence[str]):
     return resolve
 
 
-def keep_latest_group(group: str):
-    """Sinks that re-emit a whole group: the rows of each group's newest batch."""
-    def resolve(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(group)
-        return (rows.withColumn("_newest", F.max(BATCH_COL).over(w))
-                .where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest"))
-    return resolve
-
-
 def sum_by(key: str, columns: Sequence[str]):
     """Delta sinks: deltas summed per key."""
     def resolve(rows: DataFrame) -> DataFrame:

@@ -14,8 +14,6 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
-SESSION_GAP_SECONDS = 30 * 60
-
 
 def _counted(business_id, stars) -> bool:
     return business_id is not None and stars is not None and not np.isnan(stars)
@@ -46,33 +44,4 @@ def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         yield pd.DataFrame(rows, columns=["business_id", "d_reviews", "d_stars"])
 
 
-def merge_sessions(starts, ends, counts, points, gap_us: int):
-    """Merge new arrival times (µs) into sorted sessions; consecutive arrivals closer than the gap join."""
-    spans = sorted([(s, e, c) for s, e, c in zip(starts, ends, counts)] + [(p, p, 1) for p in points])
-    merged: list[list[int]] = []
-    for s, e, c in spans:
-        if merged and s - merged[-1][1] < gap_us:
-            merged[-1][1] = max(merged[-1][1], e)
-            merged[-1][2] += c
-        else:
-            merged.append([s, e, c])
-    return merged
-
-
-def session_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per user: fold new arrivals into the user's sessions and re-emit them all."""
-    starts, ends, counts = state.get if state.exists else ([], [], [])
-    points = []
-    for pdf in batches:
-        points.extend(int(x) for x in pdf["t_us"].to_numpy())
-    if not points:
-        return
-    merged = merge_sessions(list(starts), list(ends), list(counts), points, SESSION_GAP_SECONDS * 1_000_000)
-    state.update(([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged]))
-    yield pd.DataFrame({"user_id": [key[0]] * len(merged),
-                        "start_us": [m[0] for m in merged],
-                        "end_us": [m[1] for m in merged],
-                        "lines": [m[2] for m in merged]})
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -156,3 +156,10 @@ def test_late_lines(spark, folder):
     for r in late:
         day = r.received_at.date() if r.received_at.tzinfo is None else r.received_at.astimezone().date()
         assert r.date[:10] <= str(day)
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    line = '{"review_id": "a", "stars": 1, "review_id": "b", "stars": "4"}'
+    lines = spark.createDataFrame([(1, "review", None, line)], "line_id long, feed string, received_at timestamp, line string")
+    assert [(r.review_id, r.stars) for r in feed.parse_review_feed(lines).collect()] == [("b", 4.0)]
+    assert feed.feed_quarantine(lines).collect() == []

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from ratingscope.sources.tables import read_table
+from ratingscope.plans.batch import publish
+from ratingscope.sources.tables import FEED_LINES, read_table
 from ratingscope.streaming import batch_equivalents as be
 from ratingscope.streaming import feed_stream as fs
+from ratingscope.streaming.arrivals import merge_sessions
+from ratingscope.streaming.sinks import batch_folder, read_batches
+from tests import fixtures
 from tests.helpers import rows
 
 JOBS = {
@@ -50,15 +57,76 @@ def test_stream_resumes_without_loss_or_repeats(spark, feed_parts, tmp_path, nam
     assert rows(table(spark, sink)) == rows(batch_formulation(fl))
 
 
-def test_sessions_merge_when_a_late_line_bridges_them():
-    from ratingscope.streaming.state import merge_sessions
-    minute = 60_000_000
-    sessions = merge_sessions([0, 50 * minute], [10 * minute, 60 * minute], [2, 2], [], 30 * minute)
-    assert sessions == [[0, 10 * minute, 2], [50 * minute, 60 * minute, 2]]
-    bridged = merge_sessions([s[0] for s in sessions], [s[1] for s in sessions], [2, 2], [30 * minute],
-                             30 * minute)
-    assert bridged == [[0, 60 * minute, 5]]
-    assert merge_sessions([], [], [], [0, 30 * minute], 30 * minute) == [[0, 0, 1], [30 * minute, 30 * minute, 1]]
+def moment(minutes: int) -> dt.datetime:
+    return dt.datetime(2017, 1, 2, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+
+
+def test_sessions_merge_when_a_late_line_bridges_them(spark):
+    def merged(*parts):
+        df = spark.createDataFrame([("u", moment(a), moment(b), n) for a, b, n in parts], fs.SESSIONS)
+        return [((r.session_start, r.session_end), r.lines) for r in merge_sessions(df).selectExpr(
+            "unix_seconds(session_start) % 86400 div 60 AS session_start", "unix_seconds(session_end) % 86400 div 60 AS session_end",
+            "lines").orderBy("session_start").collect()]
+
+    assert merged((0, 10, 2), (50, 60, 2)) == [((0, 10), 2), ((50, 60), 2)]
+    assert merged((0, 10, 2), (50, 60, 2), (30, 30, 1)) == [((0, 60), 5)]
+    assert merged((0, 0, 1), (30, 30, 1)) == [((0, 0), 1), ((30, 30), 1)]
+    assert merged((0, 90, 9), (5, 6, 2), (100, 100, 1)) == [((0, 100), 12)]
+
+
+def feed_line(number: int, feed: str, minutes: int, **record):
+    return number, feed, moment(minutes), json.dumps(record)
+
+
+def append(spark, path: str, *lines) -> None:
+    spark.createDataFrame(list(lines), FEED_LINES).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_a_new_line_publishes_only_its_own_session(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
+    append(spark, source, *(feed_line(i, "review", 60 * i, user_id="u", review_id=f"r{i}") for i in range(20)))
+    fs.reviewer_sessions(spark, source, sink, checkpoint)
+    append(spark, source, feed_line(99, "review", 45, user_id="u", review_id="late"))
+    fs.reviewer_sessions(spark, source, sink, checkpoint)
+    published = read_batches(spark, sink, fs.SESSIONS)
+    assert published.where(F.col("_batch") == published.agg(F.max("_batch")).first()[0]).count() == 1
+    assert fs.sessions_table(spark, sink).count() == 20      # the late line joined the session after it
+
+
+def test_trust_follows_what_was_known_on_arrival(spark, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
+    good = {"user_id": "u3", "votes": {"useful": 1}, "review_count": 2, "average_stars": 3.0}
+    append(spark, source, *(feed_line(i, "review", 10 * i, user_id="u3", review_id="r") for i in range(4)),
+           feed_line(4, "review", 0, user_id="u1"), feed_line(5, "review", 0), feed_line(6, "review", 0, user_id="unknown"))
+    fs.review_trust(spark, source, fixtures.users(spark), sink, checkpoint)
+    assert {r.line_id for r in fs.review_trust_table(spark, sink).where("trusted").collect()} == {4}
+    # Records read later had arrived between the reviews.
+    append(spark, source, feed_line(20, "user", 10, **good), feed_line(21, "user", 10, **good),
+           feed_line(22, "user", 25, **{**good, "review_count": 1}))
+    fs.review_trust(spark, source, fixtures.users(spark), sink, checkpoint)
+    found = {r.line_id: (r.user_line_id, r.trusted) for r in fs.review_trust_table(spark, sink).collect()}
+    assert found == {0: (None, False), 1: (21, True), 2: (21, True), 3: (22, False), 4: (None, True), 5: (None, False),
+                     6: (None, False)}
+    fs.compact_review_trust(spark, sink)
+    assert {r.line_id: (r.user_line_id, r.trusted) for r in fs.review_trust_table(spark, sink).collect()} == found
+
+
+def test_trust_stream_equals_its_batch_formulation(spark, data_root, feed_parts, tmp_path):
+    fl, early, late = feed_parts
+    users = read_table(spark, f"{data_root}/odd", "users")
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
+    for part in (late, early):
+        spark.read.parquet(part).write.mode("append").parquet(source)
+        fs.review_trust(spark, source, users, sink, checkpoint, max_files_per_trigger=2)
+    assert rows(fs.review_trust_table(spark, sink)) == rows(be.review_trust(fl, users))
+
+
+def test_a_batch_recorded_twice_counts_once(spark, tmp_path):
+    sink = str(tmp_path / "sink")
+    rows_of_batch = spark.createDataFrame([("u", moment(0), moment(1), 2)], fs.SESSIONS).withColumn("_batch", F.lit(0).cast("long"))
+    for _ in range(2):      # a driver and its replacement both finish the batch
+        publish(spark, batch_folder(sink, 0), lambda path: rows_of_batch.write.parquet(path), overwrite=True)
+    assert read_batches(spark, sink, fs.SESSIONS).count() == 1
 
 
 def test_continuous_trigger_from_a_stream_source(spark, feed_parts, tmp_path):
