@@ -251,7 +251,13 @@ def predict_held_out(docs: DataFrame, folds: int = 4, fold: int = 2) -> DataFram
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """Rows in which one language holds at least ``least_score`` of the text; learned from their own ``lang``."""
-    found = identify_languages(docs, learn_languages(docs), names=("_lang", "_share", "_spans"))
+    """Rows in which one language holds at least ``least_score`` of the text; learned from their own ``lang``.
+
+    Where no row has both a text and a language, there is nothing to learn from and all rows are kept.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model, names=("_lang", "_share", "_spans"))
     return (found.where((F.col("_lang") != UNKNOWN) & (F.col("_share") >= least_score))
             .drop("_lang", "_share", "_spans"))

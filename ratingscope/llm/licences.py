@@ -1,99 +1,109 @@
 """Finding the licence of every file in a tree.
 
-Each line of a file is compared with short licence notices by the cosine of
-their TF-IDF vectors.  A file without a notice of its own takes the licence of
-the nearest directory above it that holds a licence file.
+Licence files, the headers of other files and single lines are compared with
+the texts of known licences, by the cosine of their TF-IDF vectors.  A file that
+states no licence takes that of the nearest directory above it with a licence file.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.llm.common import lower_ascii
+from ratingscope.llm.licence_texts import GENERAL, TEXTS
+from ratingscope.session import materialize
 
-# Licence names and the notices that state them.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license.",
-                     "Redistribution and use in source and binary forms, with or without modification, are permitted"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC0-1.0": ["This work has been dedicated to the public domain under CC0 1.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person"],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "Proprietary": ["All rights reserved."],
-}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 LEAST_COSINE = 0.8
+LINE_TERMS = 20             # of a text that is looked for in single lines
+# Lines from the top of a file that are comments or blank.
+HEADER = r"^(?:[ \t]*(?:(?:#|//|/\*|\*|--|;|%|<!--)[^\n]*)?(?:\n|$))+"
+# Who holds the rights, and since when, says nothing about the licence.
+HOLDER = r"(?i)copyright\s*(?:\(c\)|©)?\s*[0-9]{4}[^\n.]*"
 
 
-def terms_of(line: Column) -> Column:
-    """Distinct lower-case terms of a line: runs of letters, digits, dots and hyphens, less dots at their end."""
-    found = F.regexp_extract_all(lower_ascii(line), F.lit(r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"), F.lit(0))
-    return F.array_distinct(found)
+def terms_of(text: Column) -> Column:
+    """Lower-case terms in order: runs of letters, digits, dots and hyphens, less dots and hyphens at their ends."""
+    return F.regexp_extract_all(lower_ascii(text), F.lit(r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"), F.lit(0))
 
 
-def _weigh_terms(files: DataFrame, terms: list[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequencies of ``terms`` over all files, and that of a term found nowhere."""
-    held = F.array_intersect(terms_of(F.coalesce("text", F.lit(""))), F.array(*map(F.lit, terms)))
-    rows = files.select(F.explode(held).alias("term")).groupBy("term").count().collect()
-    total, found = files.count(), {row["term"]: row["count"] for row in rows}
-    return {term: math.log((total + 1) / (found.get(term, 0) + 1)) + 1 for term in terms}, math.log(total + 1) + 1
+def _vectors(texts: DataFrame, keys: list[str], weights: DataFrame, unseen: float) -> DataFrame:
+    """(keys, term, part): each text as a vector of length 1 over its terms, weighted by count and rarity."""
+    counted = texts.select(*keys, F.explode(terms_of(F.regexp_replace("text", HOLDER, " "))).alias("term")).groupBy(*keys, "term").count()
+    weighed = (counted.join(weights, "term", "left")
+               .withColumn("part", F.col("count") * F.coalesce("weight", F.lit(unseen))))
+    lengths = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("length"))
+    return weighed.join(lengths, keys).select(*keys, "term", (F.col("part") / F.col("length")).alias("part"))
 
 
-def match_notices(files: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
-    """Per file with a notice: (path, licence, score) of its best line; ties go to the first licence by name."""
-    spark = files.sparkSession
-    listed = [(name, text) for name, texts in sorted((notices or NOTICES).items()) for text in texts]
-    templates = [(row["name"], row["terms"]) for row in spark.createDataFrame(listed, "name string, text string")
-                 .select("name", terms_of(F.col("text")).alias("terms")).collect()]
-    weights, unseen = _weigh_terms(files, sorted({term for _, terms in templates for term in terms}))
+def _line_marks(vectors: DataFrame) -> str:
+    """A pattern that every line close to a short text matches.
 
-    # A line can only come close to a notice if it holds one of its heavy terms: the
-    # others together make up less than the least cosine.
+    A line without a text's heaviest terms can only share the others; once those make up less than the least
+    cosine, one of the heavy terms must be there.
+    """
     marks = set()
-    for _, terms in templates:
-        rest = total = sum(weights[term] ** 2 for term in terms)
-        for term in sorted(terms, key=lambda t: (-weights[t], t)):
-            if rest < LEAST_COSINE ** 2 * total:
+    for row in vectors.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("part", "term")), asc=False).alias("terms")).collect():
+        rest = 1.0
+        for part, term in row["terms"] if len(row["terms"]) <= LINE_TERMS else []:
+            if rest < LEAST_COSINE ** 2:
                 break
             marks.add(term)
-            rest -= weights[term] ** 2
-    marked = "(?i)" + "|".join(sorted(term.replace(".", "[.]") for term in marks))
+            rest -= part ** 2
+    return "(?i)" + "|".join(sorted(term.replace(".", "[.]") for term in marks)) if marks else "$^"
 
-    known = F.create_map(*(F.lit(x) for item in weights.items() for x in item))
-    lines = (files.select("path", F.explode(F.filter(F.split("text", "\n"), lambda line: line.rlike(marked))).alias("line"))
-             .select("path", terms_of(F.col("line")).alias("terms")))
 
-    def squares(terms: Column) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.pow(
-            F.coalesce(F.try_element_at(known, term), F.lit(unseen)), F.lit(2.0)))
+def match_licences(files: DataFrame, texts: Mapping[str, Collection[str]] = TEXTS,
+                   general: Collection[str] = GENERAL) -> DataFrame:
+    """Per file that states a licence: (path, licence, score).
 
-    scores = F.array(*(
-        F.struct((squares(F.array_intersect("terms", F.array(*map(F.lit, terms))))
-                  / (F.sqrt(F.col("square")) * math.sqrt(sum(weights[t] ** 2 for t in terms)))).alias("score"),
-                 F.lit(-at).alias("order"), F.lit(name).alias("licence"))
-        for at, (name, terms) in enumerate(templates)))
-    best = (lines.where(F.size("terms") > 0).withColumn("square", squares(F.col("terms")))
-            .select("path", F.array_max(scores).alias("best")).where(F.col("best.score") >= LEAST_COSINE))
-    return (best.groupBy("path").agg(F.max("best").alias("best"))
-            .select("path", "best.licence", F.round("best.score", 6).alias("score")))
+    Compared are every line, the comment at the top, and of licence files also the whole text and each paragraph.
+    The best-matching licence counts, ties going to the first by name; one of ``general`` only where no other
+    matches.
+    """
+    spark = files.sparkSession
+    name = F.regexp_extract("path", "[^/]*$", 0)
+    total = files.count()
+    # Rarity is that of a term among all files: the rarer, the more it weighs.
+    rarity = F.log((F.lit(float(total)) + 1) / (F.col("count") + 1)) + 1
+    weights = materialize(files.select(F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term")).groupBy("term").count()
+                          .select("term", rarity.alias("weight")), "term-weights")
+    unseen = spark.range(1).select(F.log(F.lit(total + 1.0)) + 1).first()[0]
+
+    listed = [(at, licence, text) for at, (licence, text) in enumerate(
+        (licence, text) for licence in sorted(texts) for text in texts[licence])]
+    templates = spark.createDataFrame(listed, "template int, licence string, text string")
+    known = materialize(_vectors(templates, ["template"], weights, unseen), "licence-vectors")
+
+    text = F.col("text")
+    paragraphs = F.when(name.rlike(LICENCE_FILE), F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"))).otherwise(F.array())
+    marked = _line_marks(known)
+    parts = F.concat(F.filter(F.split(text, "\n"), lambda line: line.rlike(marked)), F.array(F.regexp_extract(text, HEADER, 0)), paragraphs)
+    passages = materialize(files.select("path", F.posexplode(parts).alias("at", "text")).where(F.trim("text") != ""), "passages")
+    scores = (_vectors(passages, ["path", "at"], weights, unseen)
+              .join(known.withColumnRenamed("part", "other"), "term")
+              .groupBy("path", "at", "template").agg(F.sum(F.col("part") * F.col("other")).alias("score"))
+              .where(F.col("score") >= LEAST_COSINE))
+    order = F.struct((~F.col("licence").isin(*general)).alias("special"), F.round("score", 6).alias("score"), -F.col("template"))
+    return (scores.join(templates.select("template", "licence"), "template")
+            .groupBy("path").agg(F.max_by("licence", order).alias("licence"), F.max(order).alias("best"))
+            .select("path", "licence", "best.score"))
 
 
 def scan_licences(files: DataFrame) -> DataFrame:
-    """Per file (columns path, text): its licence, the score of the notice, and where it was found.
+    """Per file (columns path, text): its licence, the score of the match, and where it was found.
 
     ``found_in`` is the file's own path, the path of the licence file it inherits
     from, or null where neither exists.  Of several licence files in a directory the
     one with the best score counts, then the least path.  Files with a null path are
-    left out; paths are expected once each.
+    left out; paths are expected once each.  Columns of ``files`` already named ``licence``,
+    ``score``, ``found_in`` or ``folder`` are dropped, and others kept.
     """
     named = files.where(F.col("path").isNotNull())
-    own = match_notices(named.select("path", "text"))
+    own = materialize(match_licences(named.select("path", "text")), "licences")
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     granted = (own.where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE))
                .groupBy(folder.alias("above")).agg(F.min(F.struct(

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +29,17 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 400_000        # words and token pairs that a worker keeps at most
+REMEMBERED = 200_000        # words that a task keeps at most, and half as many token pairs again
 LONGEST_REMEMBERED = 64     # characters of a word that is worth keeping
 IDS_PER_BATCH = 4_000_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What encoding and decoding need of a model: its pieces and scores by id, and its special ids."""
+    """What encoding and decoding need of a model: its pieces and scores by id, and its special ids.
+
+    ``whole`` holds the ids of the ordinary pieces that merging their own characters gives back.
+    """
 
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
@@ -44,6 +47,7 @@ class Vocabulary:
     unknown: int
     controls: frozenset[int]
     end: int
+    whole: tuple[int, ...] = ()
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -55,8 +59,10 @@ def read_vocabulary(model_file: str) -> Vocabulary:
     singles = {p for p in plain if len(p) == 1}
     if any(SPACE in p.lstrip(SPACE) for p in plain) or any(c not in singles for p in plain for c in p):
         raise ValueError("pieces must hold spaces at their start only, and only characters that are pieces themselves")
-    return Vocabulary(pieces, tuple(model.get_score(i) for i in ids), model.piece_to_id("<0x00>"),
+    read = Vocabulary(pieces, tuple(model.get_score(i) for i in ids), model.piece_to_id("<0x00>"),
                       model.unk_id(), frozenset(i for i in ids if model.is_control(i)), model.eos_id())
+    merger = PieceTokenizer(read)
+    return replace(read, whole=tuple(i for piece, i in merger.ids.items() if merger._merge(piece) == [piece]))
 
 
 class PieceTokenizer:
@@ -68,15 +74,16 @@ class PieceTokenizer:
             range(vocabulary.first_byte, vocabulary.first_byte + 256))
         self.ids = {p: i for i, p in enumerate(vocabulary.pieces) if i not in special}
         self.automaton = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            if self._merge(piece) == [piece]:
-                self.automaton.add_word(piece, (i, len(piece)))
+        for i in vocabulary.whole:
+            piece = vocabulary.pieces[i]
+            self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         self.surfaces = np.array([p.replace(SPACE, " ") for p in vocabulary.pieces], dtype=object)
         self.surfaces[list(vocabulary.controls)] = ""
         self.surfaces[vocabulary.unknown] = " ⁇ "
-        self.compatible: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, np.ndarray] = {}
+        self.size = len(vocabulary.pieces)
+        self.compatible: dict[int, bool] = {}       # by left id * size + right id
+        self.words: dict[str, bytes] = {}           # ids of a word as 32-bit integers
 
     def _merge(self, text: str) -> list[str]:
         """Merge ``text`` greedily: always the neighbours that make the best-scored piece, leftmost first."""
@@ -91,20 +98,20 @@ class PieceTokenizer:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether the two tokens stay as they are when their joint text is merged."""
-        pair = left, right
+        pair = left * self.size + right
         fits = self.compatible.get(pair)
         if fits is None:
-            if len(self.compatible) >= 4 * REMEMBERED:
+            if len(self.compatible) >= 3 * REMEMBERED // 2:
                 self.compatible.clear()
             a, b = self.vocabulary.pieces[left], self.vocabulary.pieces[right]
             fits = self.compatible[pair] = self._merge(a + b) == [a, b]
         return fits
 
-    def _encode_word(self, word: str) -> np.ndarray:
+    def _encode_word(self, word: str) -> bytes:
         # token[n] and start[n]: the last token of the first n characters and where it
         # begins.  The id None stands for a character outside the vocabulary, which
         # nothing merges with.
-        size, known = len(word) + 1, self.compatible.get
+        size, known, pieces = len(word) + 1, self.compatible.get, self.size
         token: list[int | None] = [None] * size
         start = list(range(-1, size - 1))
         for at, (i, length) in self.automaton.iter(word):
@@ -112,7 +119,7 @@ class PieceTokenizer:
             if token[at] is None:
                 begin = at - length
                 before = token[begin]
-                fits = before is None or known((before, i))
+                fits = before is None or known(before * pieces + i)
                 if self._fits(before, i) if fits is None else fits:
                     token[at], start[at] = i, begin
         ids: list[int] = []
@@ -124,7 +131,7 @@ class PieceTokenizer:
             else:
                 ids.append(i)
             end = begin
-        return np.array(ids[::-1], dtype=np.int32)
+        return np.array(ids[::-1], dtype=np.int32).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` (null: empty) and an end id."""
@@ -139,8 +146,8 @@ class PieceTokenizer:
                             self.words.clear()
                         self.words[word] = ids
                 found.append(ids)
-        found.append(np.array([self.vocabulary.end], dtype=np.int32))
-        return np.concatenate(found)
+        found.append(np.int32(self.vocabulary.end).tobytes())
+        return np.frombuffer(b"".join(found), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no valid UTF-8 become replacement characters."""
@@ -167,12 +174,6 @@ def _from_bytes(data: bytes) -> str:
 _UNPAIRED = {c: "�" for c in range(0xDC80, 0xDD00)}
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(vocabulary: Vocabulary) -> PieceTokenizer:
-    """One tokenizer for each worker process, kept between its tasks."""
-    return PieceTokenizer(vocabulary)
-
-
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Encode the whole ``text`` of every row and decode it again.
 
@@ -186,7 +187,8 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
                            T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(vocabulary.value)
+        # Built anew by every task: a worker process outlives its tasks, and later stages need its memory.
+        tokenizer = PieceTokenizer(vocabulary.value)
         for rows in batches:
             start, ids, size = 0, [], 0
             for n, value in enumerate(rows[text], 1):
@@ -195,6 +197,8 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
                 if size >= IDS_PER_BATCH or n == len(rows):
                     yield rows.iloc[start:n].assign(ids=ids, decoded=[tokenizer.decode(x) for x in ids])
                     start, ids, size = n, [], 0
+        del tokenizer
+        pa.default_memory_pool().release_unused()
 
     return kept.mapInPandas(run, schema)
 

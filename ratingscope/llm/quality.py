@@ -9,7 +9,7 @@ work, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +96,12 @@ def rules(measure: Mapping[str, Column]) -> dict[str, Column]:
 
 
 def order_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_rows: int = 2000) -> list[str]:
-    """Order the rules by rejected share per second, both measured on up to ``sample_rows`` rows."""
-    sample = materialize(docs.limit(sample_rows), "rule-sample")
+    """Order the rules by rejected share per second, both measured on a random sample of about ``sample_rows`` rows.
+
+    ``conditions`` are to compute all that a rule costs, from the columns that ``docs`` holds.
+    """
+    rows = docs.count()
+    sample = materialize(docs.sample(min(1.0, sample_rows / max(rows, 1)), seed=1), "rule-sample")
 
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -113,28 +117,32 @@ def order_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_rows:
     return sorted(conditions, key=lambda name: -gain[name])
 
 
-def apply_rules(docs: DataFrame, conditions: Mapping[str, Column], sample_rows: int = 2000,
-                kept: str = "kept") -> DataFrame:
-    """Add the boolean column ``kept``: false where any rule rejects the row.
+def passes(conditions: Mapping[str, Column], order: Iterable[str]) -> Column:
+    """False where any rule rejects the row; the first to do so, in ``order``, spares the row all others.
 
-    ``conditions`` maps rule names to rejecting conditions on the columns of
-    ``docs``; a null condition does not reject.  Without rules all rows are kept.
+    A null condition does not reject.  Without rules all rows pass.
     """
     verdict = F.lit(True)
-    for name in reversed(order_rules(docs, conditions, sample_rows)):
+    for name in reversed(list(order)):
         verdict = F.when(conditions[name], F.lit(False)).otherwise(verdict)
-    return docs.withColumn(kept, verdict)
+    return verdict
+
+
+def text_rules(text: str) -> dict[str, Column]:
+    """The production rules as conditions on a text column, measures included."""
+    return rules({name: measure(F.col(text)) for name, measure in MEASURES.items()})
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose ``text`` passes every rule, unchanged; null and empty texts are too short to pass."""
-    passed = apply_rules(docs, rules({name: f(F.col(text)) for name, f in MEASURES.items()}), kept="_kept")
-    return passed.where("_kept").drop("_kept")
+    conditions = text_rules(text)
+    return docs.where(passes(conditions, order_rules(docs.select(text), conditions)))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Per document: the measures of its whole text, whether it fails the two basic rules, and the verdict."""
+    order = order_rules(docs.select("text"), text_rules("text"))
     measured = docs.select("doc_id", *(f(F.col("text")).alias(name) for name, f in MEASURES.items()))
     conditions = rules({name: F.col(name) for name in MEASURES})
     failed = conditions["too_short"] | conditions["repeats_itself"]
-    return apply_rules(measured, conditions).select("doc_id", *MEASURES, failed.alias("base_failed"), "kept")
+    return measured.select("doc_id", *MEASURES, failed.alias("base_failed"), passes(conditions, order).alias("kept"))

@@ -1,6 +1,7 @@
 """Quality, language, near duplicates, sharding, mixing and licences of documents."""
 
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.llm import language, licences, mixing, near_duplicates, quality, sharding
 from ratingscope.llm.common import WORD
+from ratingscope.llm.licence_texts import TEXTS
 
 
 def brute_measures(text):
@@ -45,8 +47,11 @@ def test_quality_agrees_with_labels(spark, data_root):
 def test_rules_do_not_depend_on_their_order(spark):
     docs = spark.range(100).withColumn("kept", F.lit("old"))
     conditions = {"third": F.col("id") % 3 == 0, "fifth": F.col("id") % 5 == 0, "unknown": F.lit(None).cast("boolean")}
-    kept = [r.id for r in quality.apply_rules(docs, conditions).where("kept").collect()]
-    assert kept == [i for i in range(100) if i % 3 and i % 5]
+    order = quality.order_rules(docs, conditions)
+    assert sorted(order) == sorted(conditions) and order[-1] == "unknown"
+    for names in (order, order[::-1]):
+        kept = [r.id for r in docs.where(quality.passes(conditions, names)).collect()]
+        assert kept == [i for i in range(100) if i % 3 and i % 5]
 
 
 def test_languages_held_out(spark, data_root):
@@ -185,3 +190,48 @@ def test_licences(spark):
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/c/x.py": ("MIT", "a/LICENSE"), "a/b/y.py": ("Apache-2.0", "a/b/y.py"),
         "a/b/d/COPYING": ("GPL-3.0", "a/b/d/COPYING"), "a/b/d/e/z.py": ("GPL-3.0", "a/b/d/COPYING"),
         "q.txt": (None, None), "license_tools.py": ("Proprietary", "license_tools.py")}
+
+
+def test_licences_in_full_texts(spark):
+    # Licence files and headers made up from the standard texts; names and years are invented.
+    def wrapped(text, width, lead=""):
+        return "\n".join(lead + line for line in textwrap.wrap(" ".join(text.split()), width))
+
+    holder = "Copyright (c) 2019, Ada Example and others.\nAll rights reserved.\n\n"
+    bsd, mit, apache = TEXTS["BSD-3-Clause"][-1], TEXTS["MIT"][-1], TEXTS["Apache-2.0"][-1]
+    prose = [(f"notes/{i}.txt", f"the copy of a work is in the source of number {i}\nand other software") for i in range(300)]
+    files = [("bsd/LICENSE", holder + wrapped(bsd, 70)), ("bsd/src/a.c", "int a;"), ("bsd2/COPYING", holder + wrapped(TEXTS["BSD-2-Clause"][0], 60)),
+             ("mit/LICENSE.txt", "MIT License\n\n" + holder + wrapped(mit, 78)), ("x/b.py", wrapped(apache, 60, "# ") + "\nprint(2)"),
+             ("gpl/COPYING", "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Everyone may copy this document.\n"),
+             ("own/LICENSE", "Copyright 2020 Some Company. All rights reserved."), ("own/c.txt", ""), ("own/d.txt", None)]
+    found = {r.path: (r.licence, r.found_in) for r in licences.scan_licences(
+        spark.createDataFrame(files + prose, "path string, text string")).where("path NOT LIKE 'notes/%' OR licence IS NOT NULL").collect()}
+    assert found == {
+        "bsd/LICENSE": ("BSD-3-Clause", "bsd/LICENSE"), "bsd/src/a.c": ("BSD-3-Clause", "bsd/LICENSE"),
+        "bsd2/COPYING": ("BSD-2-Clause", "bsd2/COPYING"), "mit/LICENSE.txt": ("MIT", "mit/LICENSE.txt"),
+        "x/b.py": ("Apache-2.0", "x/b.py"), "gpl/COPYING": ("GPL-3.0", "gpl/COPYING"),
+        "own/LICENSE": ("Proprietary", "own/LICENSE"), "own/c.txt": ("Proprietary", "own/LICENSE"),
+        "own/d.txt": ("Proprietary", "own/LICENSE")}
+
+
+def test_licence_scores_equal_plain_cosines(spark):
+    draw = random.Random(3)
+    words = [f"t{i}" for i in range(40)]
+    texts = {name: [" ".join(draw.choices(words, k=12))] for name in ("A", "B", "C")}
+    files = {f"f{i}": " ".join(w if draw.random() > i / 80 else draw.choice(words) for w in texts["ABC"[i % 3]][0].split()) for i in range(60)}
+    held = Counter(w for text in files.values() for w in set(text.split()))
+
+    def vector(text):
+        weighed = {w: n * (np.log((len(files) + 1) / (held[w] + 1)) + 1) for w, n in Counter(text.split()).items()}
+        length = sum(x * x for x in weighed.values()) ** 0.5
+        return {w: x / length for w, x in weighed.items()}
+
+    expected = {}
+    for path, text in files.items():
+        own = vector(text)
+        score, name = max((round(sum(x * own.get(w, 0) for w, x in vector(t).items()), 6), name) for name, (t,) in texts.items())
+        if score >= licences.LEAST_COSINE:
+            expected[path] = (name, pytest.approx(score, abs=2e-6))
+    found = licences.match_licences(spark.createDataFrame(list(files.items()), "path string, text string"), texts)
+    assert {r.path: (r.licence, r.score) for r in found.collect()} == expected and 10 < len(expected) < 60
+    assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
