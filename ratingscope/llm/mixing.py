@@ -4,13 +4,16 @@ Documents fall into cells, one for each combination of source, language and
 topic.  Iterative proportional fitting rakes the cells' token weights: it scales
 them to meet one target after the other until all hold together.  A cell's
 weight over its tokens is then the chance that a document of it is sampled.
+
+Every source, language and topic has a target of its own.  As there may be
+millions of sources, cells stay in a table, which each round of raking joins with
+sums over itself and writes anew.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.sql import Column, DataFrame
@@ -18,85 +21,63 @@ from pyspark.sql import functions as F
 
 from ratingscope.session import materialize
 
-OTHER = "(other)"
-MOST_VALUES = 200       # named in each target; all further values share one, OTHER
+WORD_SLOTS = 128        # that words are hashed to for telling topics apart
 UNIT = 2.0 ** 53
 
 
-def learn_topics(docs: DataFrame, topics: int = 8, sample_rows: int = 5000) -> PipelineModel:
-    """Cluster the documents of ``sample_rows`` ids by their words into topics numbered from 0.
-
-    The ids with the least hashes are taken, before any text is read.  The model
-    adds the columns ``_words`` and ``_topic`` to rows with a column ``_text``.
-    """
-    ids = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id", F.lit("topics")), "doc_id").limit(sample_rows)
-    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.coalesce("text", F.lit("")).alias("_text"))
-    steps = Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+"),
-        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1024),
-        Normalizer(inputCol="_counts", outputCol="_features"),
-        KMeans(featuresCol="_features", predictionCol="_topic", k=topics, seed=1, maxIter=10)])
-    # Clustering fails on too few different rows, so one short text for each topic is always among them.
-    always = docs.sparkSession.createDataFrame([(str(n),) for n in range(topics)], "_text string")
-    return steps.fit(materialize(sample, "topic-sample").union(always))
-
-
-def tempered_shares(totals: pd.Series, power: float) -> pd.Series:
-    """Target shares proportional to ``totals`` to ``power``: 1 keeps the proportions, 0 makes all equal."""
-    weights = totals.astype(float) ** power
-    return weights / weights.sum()
-
-
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], total: float, rounds: int = 200) -> np.ndarray:
-    """Token weights of ``cells`` that sum to ``total`` and meet the target shares in every column.
-
-    No cell weighs more than its ``tokens``, since no document is taken twice;
-    where that keeps a target out of reach, the weights come as near as
-    ``rounds`` rounds of fitting bring them.
-    """
-    tokens = cells["tokens"].to_numpy(dtype=float)
-    weights = tokens * (total / max(tokens.sum(), 1.0))
-    columns = [(cells[name].map({v: i for i, v in enumerate(shares.index)}).to_numpy(dtype=int), shares.to_numpy() * total)
-               for name, shares in targets.items()]
-    for _ in range(rounds):
-        before = weights
-        for codes, wanted in columns:
-            held = np.bincount(codes, weights, len(wanted))
-            weights = np.minimum(weights * np.divide(wanted, held, out=np.ones_like(held, dtype=float), where=held > 0)[codes],
-                                 tokens)
-        if np.allclose(weights, before, rtol=1e-9, atol=1e-9):
-            break
-    return weights
-
+def rake(cells: DataFrame, columns: Sequence[str], share: float, power: float, tolerance: float = 5e-3,
+         most_rounds: int = 20) -> DataFrame:
+    """Add to ``cells`` the ``rate`` at which to sample so as to meet the targets in each of ``columns``.
 
-def sampling_rates(docs: DataFrame, columns: list[str], tokens: str, share: float, power: float) -> pd.DataFrame:
-    """Per combination of ``columns``: the ``rate`` at which to sample its documents.
-
-    Of each column the MOST_VALUES values with most tokens are told apart and
-    the rest counts as OTHER, which bounds the combinations brought to the driver.
+    The sample holds ``share`` of all ``tokens``.  In it, each value's share is its present one to ``power``,
+    normalized: 1 keeps the proportions, 0 makes all values equal.  No rate exceeds 1, since no document is taken
+    twice; where that keeps a target out of reach, ``most_rounds`` rounds bring the weights as near as they can.
+    Fitting ends when a whole round moves no more than ``tolerance`` of the sample.
     """
-    heavy = {}
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    targets = {}
     for name in columns:
-        totals = docs.groupBy(name).agg(F.sum(tokens).alias("tokens"))
-        heavy[name] = totals.orderBy(F.desc("tokens"), name).limit(MOST_VALUES).toPandas()[name].tolist()
-    named = docs.select(tokens, *(F.when(F.col(name).isin(values), F.col(name)).otherwise(OTHER).alias(name)
-                                  for name, values in heavy.items()))
-    cells = named.groupBy(*columns).agg(F.sum(tokens).alias("tokens")).orderBy(*columns).toPandas()
-    targets = {name: tempered_shares(cells.groupby(name)["tokens"].sum(), power) for name in columns}
-    weights = rake(cells, targets, share * float(cells["tokens"].sum()))
-    return cells.assign(rate=weights / cells["tokens"].clip(lower=1))
+        totals = cells.groupBy(name).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("wanted"))
+        scale = share * total / (totals.agg(F.sum("wanted")).first()[0] or 1.0)
+        targets[name] = materialize(totals.withColumn("wanted", F.col("wanted") * scale), f"{name}-targets")
+    current = cells.withColumn("weight", F.col("tokens") * F.lit(float(share)))
+    for _ in range(most_rounds):
+        current = current.withColumn("before", F.col("weight"))
+        for name, wanted in targets.items():
+            held = current.groupBy(name).agg(F.sum("weight").alias("held"))
+            factors = held.join(wanted, name).select(name, F.when(F.col("held") > 0, F.col("wanted") / F.col("held")).otherwise(1.0).alias("factor"))
+            fitted = F.least(F.col("weight") * F.col("factor"), F.col("tokens").cast("double"))
+            current = current.join(factors, name).withColumn("weight", fitted).drop("factor")
+        current = materialize(current, "cells")
+        if (current.agg(F.sum(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0) <= tolerance * share * total:
+            break
+    return current.select(*cells.columns, (F.col("weight") / F.greatest("tokens", F.lit(1))).alias("rate"))
 
 
 def _category(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("(none)"))
 
 
-def describe_documents(docs: DataFrame) -> DataFrame:
-    """Per document: (doc_id, source, lang, topic, tokens), where tokens counts words."""
-    found = learn_topics(docs).transform(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"),
-                                                     _category("source").alias("source"), _category("lang").alias("lang")))
-    return found.select("doc_id", "source", "lang", F.col("_topic").cast("string").alias("topic"),
-                        F.size(F.filter("_words", lambda word: word != "")).cast("long").alias("tokens"))
+def describe_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
+    """Per document: (doc_id, source, lang, topic, tokens), where tokens counts words.
+
+    Topics are clusters of all documents by their words.  The word counts are written once, so that clustering
+    does not read the texts again.
+    """
+    texts = docs.select("doc_id", _category("source").alias("source"), _category("lang").alias("lang"),
+                        F.coalesce("text", F.lit("")).alias("_text"))
+    words = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\x20\x09-\x0D]+").transform(texts)
+    counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=WORD_SLOTS)
+    counted = materialize(counts.transform(words).select(
+        "doc_id", "source", "lang", "_counts", F.size(F.filter("_words", lambda word: word != "")).cast("long").alias("tokens")),
+        "word-counts")
+    # Clustering fails on too few different rows, so one short text for each topic is always among them.
+    always = counts.transform(docs.sparkSession.createDataFrame([([str(n)],) for n in range(topics)], "_words array<string>"))
+    lengths = Normalizer(inputCol="_counts", outputCol="_features")
+    model = KMeans(featuresCol="_features", predictionCol="_topic", k=topics, seed=1, maxIter=10).fit(
+        lengths.transform(counted.select("_counts").union(always.select("_counts"))))
+    return model.transform(lengths.transform(counted)).select(
+        "doc_id", "source", "lang", F.col("_topic").cast("string").alias("topic"), "tokens")
 
 
 def sample_mixture(docs: DataFrame, share: float = 0.5, power: float = 0.7) -> DataFrame:
@@ -108,17 +89,12 @@ def sample_mixture(docs: DataFrame, share: float = 0.5, power: float = 0.7) -> D
     Documents without words have no tokens to weigh and are kept.  The draw depends
     on doc_id alone, so that a repeated run takes the same documents.
     """
-    described = materialize(describe_documents(docs), "described")
     columns = ["source", "lang", "topic"]
-    rates = sampling_rates(described, columns, "tokens", share, power)
-    cells = docs.sparkSession.createDataFrame(
-        rates[[*columns, "rate"]].rename(columns={name: f"{name}_cell" for name in columns}),
-        ", ".join(f"{name}_cell string" for name in columns) + ", rate double")
-    match = [F.when(F.col(name).isin(sorted(set(rates[name]))), F.col(name)).otherwise(OTHER)
-             == F.col(f"{name}_cell") for name in columns]
+    described = materialize(describe_documents(docs), "described")
+    cells = materialize(described.groupBy(*columns).agg(F.sum("tokens").alias("tokens")), "cells")
+    rates = rake(cells, columns, share, power).drop("tokens")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("mixture")), F.lit(2 ** 53)) / F.lit(UNIT)
-    # The cells number (MOST_VALUES + 1) ** 2 times the topics at most, in short rows.
-    return (described.join(F.broadcast(cells), match, "left")
+    return (described.join(rates, columns)
             .select("doc_id", *columns, "tokens", "rate",
                     ((F.col("tokens") == 0) | (drawn < F.col("rate"))).alias("kept")))
 

@@ -152,14 +152,18 @@ def test_shards_move_only_into_a_new_one(spark):
     assert many[0] < 20 and 4980 < many[1] < 5000
 
 
-def test_raking_meets_targets():
-    cells = pd.DataFrame([(a, b, 10 * (1 + i)) for i, (a, b) in enumerate((a, b) for a in "xyz" for b in "pq")],
+@pytest.mark.parametrize("sources, power", [(3, 0.5), (1000, 0.8)])
+def test_raking_meets_the_target_of_every_value(spark, sources, power):
+    draw = np.random.default_rng(1)
+    cells = pd.DataFrame([(f"s{a}", lang, int(draw.integers(500, 1500)) * (1 + a % 5)) for a in range(sources) for lang in "pq"],
                          columns=["source", "lang", "tokens"])
-    targets = {"source": pd.Series({"x": 0.3, "y": 0.3, "z": 0.4}), "lang": pd.Series({"p": 0.5, "q": 0.5})}
-    weights = mixing.rake(cells, targets, 80.0)
-    assert (weights <= cells["tokens"] + 1e-9).all()
-    for name, shares in targets.items():
-        assert cells.assign(w=weights / 80).groupby(name)["w"].sum().to_numpy() == pytest.approx(shares.to_numpy(), abs=1e-3)
+    found = mixing.rake(spark.createDataFrame(cells), ["source", "lang"], 0.4, power, tolerance=1e-4).toPandas()
+    assert len(found) == len(cells) and found["rate"].between(0, 1).all()
+    found["taken"] = found["rate"] * found["tokens"]
+    for name in ("source", "lang"):
+        totals = found.groupby(name)[["tokens", "taken"]].sum()
+        wanted = totals["tokens"] ** power
+        np.testing.assert_allclose(totals["taken"] / (0.4 * found["tokens"].sum()), wanted / wanted.sum(), rtol=0.01)
 
 
 def test_mixture_of_odd_documents(spark, data_root):
