@@ -39,21 +39,21 @@ def _vectors(texts: DataFrame, keys: list[str], weights: DataFrame, unseen: floa
     return weighed.join(lengths, keys).select(*keys, "term", (F.col("part") / F.col("length")).alias("part"))
 
 
-def _line_marks(vectors: DataFrame) -> str:
-    """A pattern that every line close to a short text matches.
+def _marks(vectors: DataFrame, most_terms: int | None = None) -> list[str]:
+    """Terms of which every text close to a known one holds at least one.
 
-    A line without a text's heaviest terms can only share the others; once those make up less than the least
-    cosine, one of the heavy terms must be there.
+    A text without the heaviest terms of a known one can only share the others; once those make up less than the
+    least cosine, one of the heavy terms must be there.  Known texts of over ``most_terms`` terms are left out.
     """
     marks = set()
     for row in vectors.groupBy("template").agg(F.sort_array(F.collect_list(F.struct("part", "term")), asc=False).alias("terms")).collect():
         rest = 1.0
-        for part, term in row["terms"] if len(row["terms"]) <= LINE_TERMS else []:
+        for part, term in row["terms"] if most_terms is None or len(row["terms"]) <= most_terms else []:
             if rest < LEAST_COSINE ** 2:
                 break
             marks.add(term)
             rest -= part ** 2
-    return "(?i)" + "|".join(sorted(term.replace(".", "[.]") for term in marks)) if marks else "$^"
+    return sorted(marks)
 
 
 def match_licences(files: DataFrame, texts: Mapping[str, Collection[str]] = TEXTS,
@@ -80,9 +80,10 @@ def match_licences(files: DataFrame, texts: Mapping[str, Collection[str]] = TEXT
 
     text = F.col("text")
     paragraphs = F.when(name.rlike(LICENCE_FILE), F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"))).otherwise(F.array())
-    marked = _line_marks(known)
+    marked = "(?i)" + ("|".join(term.replace(".", "[.]") for term in _marks(known, LINE_TERMS)) or "$^")
     parts = F.concat(F.filter(F.split(text, "\n"), lambda line: line.rlike(marked)), F.array(F.regexp_extract(text, HEADER, 0)), paragraphs)
-    passages = materialize(files.select("path", F.posexplode(parts).alias("at", "text")).where(F.trim("text") != ""), "passages")
+    passages = materialize(files.select("path", F.posexplode(parts).alias("at", "text"))
+                           .where(F.arrays_overlap(terms_of(F.col("text")), F.array(*map(F.lit, _marks(known))))), "passages")
     scores = (_vectors(passages, ["path", "at"], weights, unseen)
               .join(known.withColumnRenamed("part", "other"), "term")
               .groupBy("path", "at", "template").agg(F.sum(F.col("part") * F.col("other")).alias("score"))
