@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-REMEMBERED = 200_000        # words that a task keeps at most, and half as many token pairs again
+REMEMBERED = 200_000        # words that a task, and half the token pairs that a process keeps at most
 LONGEST_REMEMBERED = 64     # characters of a word that is worth keeping
 IDS_PER_BATCH = 4_000_000
 
@@ -101,7 +102,7 @@ class PieceTokenizer:
         pair = left * self.size + right
         fits = self.compatible.get(pair)
         if fits is None:
-            if len(self.compatible) >= 3 * REMEMBERED // 2:
+            if len(self.compatible) >= 2 * REMEMBERED:
                 self.compatible.clear()
             a, b = self.vocabulary.pieces[left], self.vocabulary.pieces[right]
             fits = self.compatible[pair] = self._merge(a + b) == [a, b]
@@ -174,6 +175,12 @@ def _from_bytes(data: bytes) -> str:
 _UNPAIRED = {c: "�" for c in range(0xDC80, 0xDD00)}
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: Vocabulary) -> PieceTokenizer:
+    """One tokenizer for each worker process, so that later tasks know the token pairs already tried."""
+    return PieceTokenizer(vocabulary)
+
+
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Encode the whole ``text`` of every row and decode it again.
 
@@ -187,8 +194,7 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
                            T.StructField("decoded", T.StringType())])
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Built anew by every task: a worker process outlives its tasks, and later stages need its memory.
-        tokenizer = PieceTokenizer(vocabulary.value)
+        tokenizer = _tokenizer(vocabulary.value)
         for rows in batches:
             start, ids, size = 0, [], 0
             for n, value in enumerate(rows[text], 1):
@@ -197,7 +203,8 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> Da
                 if size >= IDS_PER_BATCH or n == len(rows):
                     yield rows.iloc[start:n].assign(ids=ids, decoded=[tokenizer.decode(x) for x in ids])
                     start, ids, size = n, [], 0
-        del tokenizer
+        # The process outlives this task, and later stages need its memory.
+        tokenizer.words.clear()
         pa.default_memory_pool().release_unused()
 
     return kept.mapInPandas(run, schema)
