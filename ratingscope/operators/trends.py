@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions import iso_day
 from ratingscope.operators.business import category_members
-from ratingscope.operators.ranking import top_businesses_per_category, yearly_category_leaders
+from ratingscope.operators.ranking import top_k, yearly_category_leaders
 from ratingscope.operators.ratings import business_avg_rating
 from ratingscope.operators.reviewers import kept_reviews
+from ratingscope.session import materialize
 
 
 def state_review_volume(business: DataFrame, review: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,14 +35,11 @@ def state_review_volume(business: DataFrame, review: DataFrame, users: DataFrame
 
 def category_leader_share(business: DataFrame, review: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
     """Per category: kept reviews of its members, of its k leaders, and the leaders' share."""
-    counts = business_avg_rating(review, users).select("business_id", "reviews")
-    members = category_members(business).select("category", "business_id").join(counts, "business_id")
-    leaders = (top_businesses_per_category(business, review, users, k)
-               .select("category", "business_id", F.lit(True).alias("leader")))
-    flagged = members.join(leaders, ["category", "business_id"], "left")
-    return (flagged.groupBy("category")
-            .agg(F.sum("reviews").alias("reviews"),
-                 F.sum(F.when(F.col("leader"), F.col("reviews")).otherwise(0)).alias("leader_reviews"))
+    means = business_avg_rating(review, users)
+    members = materialize(category_members(business).join(means, "business_id"), "rated-members")
+    leaders = (top_k(members, ["category"], [F.desc("avg_stars"), F.asc("business_id")], k)
+               .groupBy("category").agg(F.sum("reviews").alias("leader_reviews")))
+    return (members.groupBy("category").agg(F.sum("reviews").alias("reviews")).join(leaders, "category")
             .withColumn("share", F.col("leader_reviews") / F.col("reviews")))
 
 
@@ -63,7 +61,6 @@ def leader_churn_by_year(business: DataFrame, review: DataFrame, users: DataFram
                  F.count_if(F.col("was_leader").isNotNull()).cast("long").alias("retained")))
 
 
-
 def category_rating_drift(business: DataFrame, review: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
     """Per category: the mean rating of its yearly leaders in its first and its last ranked year, and the change.
 

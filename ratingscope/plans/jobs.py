@@ -444,11 +444,17 @@ def reviewer_business_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
-    """Learn reviewer and business factors on training reviews; score the held-out reviews."""
+    """Learn offsets and factors of reviewers and businesses on training reviews; predict every held-out review."""
     t = Tables(spark, root)
     return models.rating_matrix_factorization(t.review, t.users)
 
 
+def recommended_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """For each reviewer, the ten businesses they have not reviewed and would probably rate highest."""
+    t = Tables(spark, root)
+    return models.recommended_businesses(t.business, t.review, t.users)
+
+
 def review_star_regression(spark: SparkSession, root: str) -> DataFrame:
     """Fit a linear model of stars on reviewer and business attributes; score held-out reviews."""
     t = Tables(spark, root)

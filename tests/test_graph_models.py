@@ -72,27 +72,61 @@ def rmse(df, col="prediction"):
     return math.sqrt(df.agg(F.avg((F.col("stars") - F.col(col)) ** 2)).first()[0])
 
 
-def test_models_beat_the_mean_on_held_out_reviews(spark, data_root):
+def test_regression_beats_the_mean_on_held_out_reviews(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     ratings = models.rating_triples(t.review, t.users)
     train_mean = ratings.where(~models.is_holdout(F.col("review_id"))).agg(F.avg("stars")).first()[0]
     scored = models.review_star_regression(t.review, t.users, t.business)
-    assert scored.count() > 0
-    baseline = rmse(scored.withColumn("base", F.lit(train_mean)), "base")
-    assert rmse(scored) < baseline
-    als = models.rating_matrix_factorization(t.review, t.users)
-    assert als.count() > 0 and rmse(als) < 2.0
+    assert rmse(scored) < 0.95 * rmse(scored.withColumn("base", F.lit(train_mean)), "base")
+
+
+def test_factorization_predicts_every_held_out_review(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    ratings = models.rating_triples(t.review, t.users)
+    held = models.is_holdout(F.col("review_id"))
+    mean = ratings.where(~held).agg(F.avg("stars")).first()[0]
+    scored = models.rating_matrix_factorization(t.review, t.users)
+    assert scored.count() == ratings.where(held).count()
+    by_business = ratings.where(~held).groupBy("business_id").agg(F.avg("stars").alias("own"))
+    scored = scored.join(by_business, "business_id", "left").withColumns(
+        {"mean": F.lit(mean), "own": F.coalesce("own", F.lit(mean))})
+    assert rmse(scored) < min(0.9 * rmse(scored, "mean"), rmse(scored, "own"))
+
+
+def made_up_tastes(spark):
+    """Made-up ratings: even reviewers love even businesses and dislike odd ones, odd reviewers the reverse."""
+    rows = [(f"r{u}-{b}", f"b{b:02}", f"u{u:02}", 5.0 if (u + b) % 2 == 0 else 1.0, "2014-01-01")
+            for u in range(40) for b in range(30) if (u * 7 + b * 3) % 5]
+    review = spark.createDataFrame(rows, "review_id string, business_id string, user_id string, stars double, date string")
+    users = review.select("user_id").distinct()
+    business = spark.createDataFrame([(f"b{b:02}", "AZ", ["Food"]) for b in range(30)] + [("b00", None, None), (None, "AZ", ["Food"])],
+                                     "business_id string, state string, categories array<string>")
+    return business, review, users
+
+
+def test_factors_learn_what_offsets_cannot(spark):
+    _, review, users = made_up_tastes(spark)
+    scored = models.rating_matrix_factorization(review, users, reg=0.05)
+    assert scored.count() > 100 and rmse(scored) < 0.5
+
+
+def test_recommendations_are_new_and_to_the_taste(spark):
+    business, review, users = made_up_tastes(spark)
+    found = models.recommended_businesses(business, review, users, k=3, pool=30, reg=0.05).collect()
+    rated = {(r.user_id, r.business_id) for r in review.collect()}
+    assert {r.user_id for r in found} == {f"u{u:02}" for u in range(40)}
+    assert not rated & {(r.user_id, r.business_id) for r in found}
+    best = [r for r in found if r.rank == 1]
+    assert all((int(r.user_id[1:]) + int(r.business_id[1:])) % 2 == 0 for r in best)
+
+
+def test_models_without_reviews(spark):
+    business, review, users = made_up_tastes(spark)
+    assert models.rating_matrix_factorization(review.limit(0), users).count() == 0
+    assert models.recommended_businesses(business, review.limit(0), users).count() == 0
 
 
 def test_dense_ids_are_a_permutation(spark):
     keys = spark.createDataFrame([(f"k{i % 37}",) for i in range(200)], "k string").repartition(6)
     ids = models.dense_ids(keys, "k", "ix").collect()
     assert sorted(r.ix for r in ids) == list(range(37))
-
-
-def test_recommendations_are_ranked_per_reviewer(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.001")
-    recs = models.recommend_businesses(t.review, t.users, k=3, max_iter=3)
-    per_user = recs.groupBy("user_id").agg(F.collect_list("rank").alias("ranks")).collect()
-    assert per_user and all(sorted(r.ranks) == list(range(1, len(r.ranks) + 1)) and len(r.ranks) <= 3
-                            for r in per_user)
