@@ -120,6 +120,21 @@ def test_recommendations_are_new_and_to_the_taste(spark):
     assert all((int(r.user_id[1:]) + int(r.business_id[1:])) % 2 == 0 for r in best)
 
 
+def test_recommendations_are_the_best_predictions_without_a_row_for_each_candidate(spark):
+    business, review, users = made_up_tastes(spark)
+    found = models.recommended_businesses(business, review, users, k=3, pool=30, reg=0.05)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    model = models.fit_ratings(models.rating_triples(review, users), reg=0.05)
+    new = (users.crossJoin(review.select("business_id").distinct())
+           .join(review.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti"))
+    best = {}
+    for r in sorted(model.predict(new).collect(), key=lambda r: (-r.prediction, r.business_id)):
+        best.setdefault(r.user_id, []).append(r.prediction)
+    got = {(r.user_id, r["rank"]): r.prediction for r in found.collect()}
+    assert len(got) == sum(min(len(stars), 3) for stars in best.values())
+    assert all(math.isclose(stars, best[user][rank - 1], abs_tol=1e-3) for (user, rank), stars in got.items())
+
+
 def test_models_without_reviews(spark):
     business, review, users = made_up_tastes(spark)
     assert models.rating_matrix_factorization(review.limit(0), users).count() == 0
