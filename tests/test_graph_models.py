@@ -80,6 +80,13 @@ def test_regression_beats_the_mean_on_held_out_reviews(spark, data_root):
     assert rmse(scored) < 0.95 * rmse(scored.withColumn("base", F.lit(train_mean)), "base")
 
 
+def test_regression_reads_its_features_as_written(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    scored = models.review_star_regression(t.review, t.users, t.business)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.where("review_id IS NULL OR user_id IS NULL OR business_id IS NULL").isEmpty()
+
+
 def test_factorization_predicts_every_held_out_review(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     ratings = models.rating_triples(t.review, t.users)
