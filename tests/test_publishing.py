@@ -33,6 +33,17 @@ def test_mart_folders_are_pruned(spark, scratch):
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
+def test_mart_moves_reviews_once_for_each_join(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = publishing.review_mart(t.review, t.business, t.users)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(_user" in line]) == 1
+    assert "Exchange hashpartitioning(review_id" not in plan
+
+
 def test_places_in_large_groups(spark):
     people = spark.range(5000).select((F.col("id") % 7 == 0).alias("group"), (F.col("id") % 40).alias("score"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
