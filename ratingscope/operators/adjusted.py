@@ -6,26 +6,28 @@ with a penalty that holds back the offsets of ids with few reviews.
 
 They solve a linear system with one unknown for each reviewer and business.
 The reviewers' unknowns follow from the businesses', which leaves a system of
-businesses alone.  It is solved by conjugate gradients: each step is two joins
-and two grouped sums over the (reviewer, business) pairs, and its state, one row
-for each business, is written to the shared folder.
+businesses alone.  It is solved by conjugate gradients: each step is a join and
+sums by reviewer and by business over the (reviewer, business) pairs, and its
+state, one row for each business, is written to the shared folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions import usable_stars
+from ratingscope.operators.models import dense_ids
 from ratingscope.operators.quality import unique_reviews
 from ratingscope.session import materialize
 
 
-def _through_reviewers(pairs: DataFrame, reviewers: DataFrame, values: DataFrame) -> DataFrame:
+def _through_reviewers(pairs: DataFrame, values: DataFrame, penalty: float) -> DataFrame:
     """Per business: the sum over its reviews of what their reviewers' weighted sums of ``value`` come to."""
-    given = (pairs.join(values, "business_id").groupBy("user_id").agg(F.sum(F.col("n") * F.col("value")).alias("sum"))
-             .join(reviewers, "user_id").select("user_id", (F.col("sum") / F.col("weight")).alias("share")))
-    return pairs.join(given, "user_id").groupBy("business_id").agg(F.sum(F.col("n") * F.col("share")).alias("back"))
+    own = Window.partitionBy("user_ix")
+    share = F.sum(F.col("n") * F.col("value")).over(own) / (F.sum("n").over(own) + penalty)
+    return (pairs.join(values, "business_ix").select("business_ix", "n", share.alias("share"))
+            .groupBy("business_ix").agg(F.sum(F.col("n") * F.col("share")).alias("back")))
 
 
 def reviewer_adjusted_ratings(review: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4,
@@ -37,27 +39,30 @@ def reviewer_adjusted_ratings(review: DataFrame, penalty: float = 5.0, tolerance
     offset is further off than the greatest residual divided by it.
     """
     infinite = F.abs("stars") == float("inf")
+    used = review.where(F.col("business_id").isNotNull() & F.col("user_id").isNotNull() & usable_stars() & ~infinite)
+    # Every step moves all pairs, so they hold numbers instead of ids.
+    businesses = materialize(dense_ids(used, "business_id", "business_ix"), "businesses")
     ratings = materialize(
-        unique_reviews(review, "business_id", "user_id", "stars")
-        .where(F.col("business_id").isNotNull() & F.col("user_id").isNotNull() & usable_stars() & ~infinite)
-        .groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars")), "rating-pairs")
+        unique_reviews(used, "business_id", "user_id", "stars")
+        .join(dense_ids(used, "user_id", "user_ix"), "user_id").select("user_ix", "business_id", "stars")
+        .join(businesses, "business_id")
+        .groupBy("user_ix", "business_ix").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars")), "rating-pairs")
     mean = ratings.agg(F.sum("stars") / F.sum("n")).first()[0]
     if mean is None:
         return review.sparkSession.createDataFrame([], "business_id string, adjusted_stars double, avg_stars double, reviews long")
 
-    pairs = ratings.select("user_id", "business_id", "n")
+    pairs = ratings.select("user_ix", "business_ix", "n")
     above = F.sum(F.col("stars") - F.col("n") * mean)
-    reviewers = materialize(ratings.groupBy("user_id").agg((F.sum("n") + penalty).alias("weight"), above.alias("above")),
+    reviewers = materialize(ratings.groupBy("user_ix").agg((F.sum("n") + penalty).alias("weight"), above.alias("above")),
                             "reviewers")
     share = F.col("above") / F.col("weight")
     # What the reviewers' own offsets explain, and the weight of each business in its own equation.
-    explained = (pairs.join(reviewers, "user_id").groupBy("business_id")
+    explained = (pairs.join(reviewers, "user_ix").groupBy("business_ix")
                  .agg(F.sum(F.col("n") * share).alias("explained"), F.sum(F.col("n") * F.col("n") / F.col("weight")).alias("own")))
-    weights = reviewers.select("user_id", "weight")
     state = materialize(
-        ratings.groupBy("business_id").agg(F.sum("n").alias("reviews"), F.sum("stars").alias("stars"), above.alias("above"))
-        .join(explained, "business_id")
-        .select("business_id", "reviews", "stars", (F.col("reviews") + penalty - F.col("own")).alias("scale"),
+        ratings.groupBy("business_ix").agg(F.sum("n").alias("reviews"), F.sum("stars").alias("stars"), above.alias("above"))
+        .join(explained, "business_ix")
+        .select("business_ix", "reviews", "stars", (F.col("reviews") + penalty - F.col("own")).alias("scale"),
                 F.lit(0.0).alias("offset"), (F.col("above") - F.col("explained")).alias("residual"))
         .withColumn("direction", F.col("residual") / F.col("scale")), "offsets")
 
@@ -66,8 +71,8 @@ def reviewer_adjusted_ratings(review: DataFrame, penalty: float = 5.0, tolerance
     for _ in range(most_steps):
         if worst <= penalty * tolerance:
             break
-        back = _through_reviewers(pairs, weights, state.select("business_id", F.col("direction").alias("value")))
-        moved = materialize(state.join(back, "business_id").withColumn(
+        back = _through_reviewers(pairs, state.select("business_ix", F.col("direction").alias("value")), penalty)
+        moved = materialize(state.join(back, "business_ix").withColumn(
             "image", (F.col("reviews") + penalty) * F.col("direction") - F.col("back")).drop("back"), "offsets")
         step = energy / moved.agg(F.sum(F.col("direction") * F.col("image"))).first()[0]
         state = moved.withColumns({"offset": F.col("offset") + step * F.col("direction"),
@@ -77,5 +82,5 @@ def reviewer_adjusted_ratings(review: DataFrame, penalty: float = 5.0, tolerance
         state = state.withColumn("direction", F.col("residual") / F.col("scale") + energy / before * F.col("direction"))
     else:
         raise RuntimeError(f"offsets still move after {most_steps} steps; the greatest residual is {worst}")
-    return state.select("business_id", (mean + F.col("offset")).alias("adjusted_stars"),
+    return state.join(businesses, "business_ix").select("business_id", (mean + F.col("offset")).alias("adjusted_stars"),
                         (F.col("stars") / F.col("reviews")).alias("avg_stars"), "reviews")

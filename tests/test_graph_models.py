@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.operators import graph, models
 from ratingscope.sources.tables import Tables
+from tests import fixtures
 
 
 def union_find_components(pairs, businesses):
@@ -80,9 +81,8 @@ def test_regression_beats_the_mean_on_held_out_reviews(spark, data_root):
     assert rmse(scored) < 0.95 * rmse(scored.withColumn("base", F.lit(train_mean)), "base")
 
 
-def test_regression_reads_its_features_as_written(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.001")
-    scored = models.review_star_regression(t.review, t.users, t.business)
+def test_regression_reads_its_features_as_written(spark):
+    scored = models.review_star_regression(fixtures.review(spark), fixtures.users(spark), fixtures.business(spark))
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
     assert scored.where("review_id IS NULL OR user_id IS NULL OR business_id IS NULL").isEmpty()
 

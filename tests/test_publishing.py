@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.__main__ import main
 from ratingscope.operators import categories, publishing, quality
-from ratingscope.operators.adjusted import reviewer_adjusted_ratings
+from ratingscope.operators.adjusted import _through_reviewers, reviewer_adjusted_ratings
 from ratingscope.operators.feed import merge_review_feed
 from ratingscope.plans import batch, tasks
 from ratingscope.sources import sinks
@@ -33,11 +33,11 @@ def test_mart_folders_are_pruned(spark, scratch):
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
-def test_mart_moves_reviews_once_for_each_join(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.001")
+def test_mart_moves_reviews_once_for_each_join(spark):
+    mart = [fixtures.review(spark), fixtures.business(spark), fixtures.users(spark)]
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = publishing.review_mart(t.review, t.business, t.users)._jdf.queryExecution().executedPlan().toString()
+        plan = publishing.review_mart(*mart)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(_user" in line]) == 1
@@ -72,6 +72,13 @@ def test_category_names_settle(spark):
     assert all(r.spelling == r.name for r in again.collect())
 
 
+def test_sums_through_reviewers(spark):
+    pairs = spark.createDataFrame([(0, 0, 1), (0, 1, 2), (1, 1, 1)], "user_ix int, business_ix int, n long")
+    values = spark.createDataFrame([(0, 1.0), (1, -2.0)], "business_ix int, value double")
+    back = {r.business_ix: r.back for r in _through_reviewers(pairs, values, 5.0).collect()}
+    assert back == pytest.approx({0: -3 / 8, 1: 2 * -3 / 8 - 2 / 6})
+
+
 def dense_solution(reviews, penalty=5.0):
     """Adjusted stars from the normal equations of all offsets at once."""
     users, shops = (sorted({r[i] for r in reviews}) for i in (2, 1))
