@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,15 @@ def test_leader_changes_agree_with_both_rankings(t):
     old, new = ({(r.category, r.business_id): r["rank"] for r in df.collect()} for df in (before, after))
     expected = {(key, old.get(key), new.get(key)) for key in old | new if old.get(key) != new.get(key)}
     assert {((r.category, r.business_id), r.old_rank, r.new_rank) for r in changes.collect()} == expected
+
+
+def test_copies_are_removed_where_a_join_has_gathered_them(spark):
+    edit = lines(spark, ("review", 1, {"review_id": "r1", "business_id": "b1", "user_id": "u1", "stars": 1}))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = feed_effects.leader_changes_after_feed(
+            fixtures.business(spark), fixtures.review(spark), fixtures.users(spark), edit)
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"hashpartitioning\(review_id#\d+, [a-z]", plan)
