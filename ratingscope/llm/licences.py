@@ -30,13 +30,18 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(text), F.lit(r"[a-z0-9](?:[a-z0-9.-]*[a-z0-9])?"), F.lit(0))
 
 
-def _vectors(texts: DataFrame, keys: list[str], weights: DataFrame, unseen: float) -> DataFrame:
-    """(keys, term, part): each text as a vector of length 1 over its terms, weighted by count and rarity."""
-    counted = texts.select(*keys, F.explode(terms_of(F.regexp_replace("text", HOLDER, " "))).alias("term")).groupBy(*keys, "term").count()
+def telling_terms(text: Column) -> Column:
+    """The terms of ``text`` without those that name the holder of the rights."""
+    return terms_of(F.regexp_replace(text, HOLDER, " "))
+
+
+def _vectors(texts: DataFrame, key: str, weights: DataFrame, unseen: float) -> DataFrame:
+    """(key, term, part): each text's ``terms`` as a vector of length 1, weighted by count and rarity."""
+    counted = texts.select(key, F.explode("terms").alias("term")).groupBy(key, "term").count()
     weighed = (counted.join(weights, "term", "left")
                .withColumn("part", F.col("count") * F.coalesce("weight", F.lit(unseen))))
-    lengths = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("length"))
-    return weighed.join(lengths, keys).select(*keys, "term", (F.col("part") / F.col("length")).alias("part"))
+    lengths = weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("length"))
+    return weighed.join(lengths, key).select(key, "term", (F.col("part") / F.col("length")).alias("part"))
 
 
 def _marks(vectors: DataFrame, most_terms: int | None = None) -> list[str]:
@@ -76,22 +81,27 @@ def match_licences(files: DataFrame, texts: Mapping[str, Collection[str]] = TEXT
     listed = [(at, licence, text) for at, (licence, text) in enumerate(
         (licence, text) for licence in sorted(texts) for text in texts[licence])]
     templates = spark.createDataFrame(listed, "template int, licence string, text string")
-    known = materialize(_vectors(templates, ["template"], weights, unseen), "licence-vectors")
+    known = materialize(_vectors(templates.select("template", telling_terms(F.col("text")).alias("terms")), "template", weights, unseen),
+                        "licence-vectors")
 
     text = F.col("text")
     paragraphs = F.when(name.rlike(LICENCE_FILE), F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"))).otherwise(F.array())
     marked = "(?i)" + ("|".join(term.replace(".", "[.]") for term in _marks(known, LINE_TERMS)) or "$^")
     parts = F.concat(F.filter(F.split(text, "\n"), lambda line: line.rlike(marked)), F.array(F.regexp_extract(text, HEADER, 0)), paragraphs)
-    passages = materialize(files.select("path", F.posexplode(parts).alias("at", "text"))
-                           .where(F.arrays_overlap(terms_of(F.col("text")), F.array(*map(F.lit, _marks(known))))), "passages")
-    scores = (_vectors(passages, ["path", "at"], weights, unseen)
+    passages = materialize(files.select("path", F.explode(parts).alias("text"))
+                           .select("path", telling_terms(F.col("text")).alias("terms"))
+                           .where(F.arrays_overlap("terms", F.array(*map(F.lit, _marks(known)))))
+                           .withColumn("passage", F.sha2(F.array_join("terms", " "), 256)).distinct(), "passages")
+    # Many files share their headers and notices, so each passage is compared once, not once for every file.
+    scores = (_vectors(passages.select("passage", "terms").distinct(), "passage", weights, unseen)
               .join(known.withColumnRenamed("part", "other"), "term")
-              .groupBy("path", "at", "template").agg(F.sum(F.col("part") * F.col("other")).alias("score"))
+              .groupBy("passage", "template").agg(F.sum(F.col("part") * F.col("other")).alias("score"))
               .where(F.col("score") >= LEAST_COSINE))
-    order = F.struct((~F.col("licence").isin(*general)).alias("special"), F.round("score", 6).alias("score"), -F.col("template"))
-    return (scores.join(templates.select("template", "licence"), "template")
-            .groupBy("path").agg(F.max_by("licence", order).alias("licence"), F.max(order).alias("best"))
-            .select("path", "licence", "best.score"))
+    order = F.struct((~F.col("licence").isin(*general)).alias("special"), F.round("score", 6).alias("score"),
+                     -F.col("template"), "licence")
+    best = scores.join(templates.select("template", "licence"), "template").groupBy("passage").agg(F.max(order).alias("best"))
+    return (passages.select("path", "passage").join(best, "passage")
+            .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.licence", "best.score"))
 
 
 def scan_licences(files: DataFrame) -> DataFrame:

@@ -239,3 +239,19 @@ def test_licence_scores_equal_plain_cosines(spark):
     found = licences.match_licences(spark.createDataFrame(list(files.items()), "path string, text string"), texts)
     assert {r.path: (r.licence, r.score) for r in found.collect()} == expected and 10 < len(expected) < 60
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).collect() == []
+
+
+def test_shared_passages_are_compared_once(spark, monkeypatch):
+    # Made-up files with one header; only the years and names of the holders differ.
+    files = [(f"src/{i}.py", f"# Copyright (c) {1990 + i} Holder {i}\n# Licensed under the Apache License, Version 2.0.\ncode {i}")
+             for i in range(30)]
+    compared, vectors = {}, licences._vectors
+
+    def count(texts, key, *rest):
+        compared[key] = texts.count()
+        return vectors(texts, key, *rest)
+
+    monkeypatch.setattr(licences, "_vectors", count)
+    found = licences.match_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {(r.path, r.licence) for r in found} == {(path, "Apache-2.0") for path, _ in files}
+    assert compared["passage"] == 1
