@@ -140,6 +140,18 @@ def test_near_duplicates_among_many_on_one_template(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % pairs for i, _ in rows}
 
 
+def test_counting_shingles_takes_a_row_for_each_part_of_the_counters(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    sets = [draw.integers(0, 2 ** 63, 400, dtype=np.uint64) for _ in range(300)]
+    rows, sent = spark.createDataFrame([(s.tobytes(),) for s in sets], "shingles binary").repartition(3), []
+    repartition = type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, *by: sent.append(df.count()) or repartition(df, *by))
+    found = near_duplicates._count_shingles(rows)
+    expected = np.bincount((np.concatenate(sets) % np.uint64(near_duplicates.COUNTERS)).astype(np.int64), minlength=near_duplicates.COUNTERS)
+    assert (found == expected).all()
+    assert sent == [3 * near_duplicates.COUNTER_PARTS]
+
+
 def test_shards_move_only_into_a_new_one(spark):
     docs = spark.range(20000).select(F.col("id").alias("doc_id"), F.when(F.col("id") > 0, "é").alias("text"))
     found = sharding.shard_documents(docs).toPandas()
