@@ -40,8 +40,11 @@ def _vectors(texts: DataFrame, key: str, weights: DataFrame, unseen: float) -> D
     counted = texts.select(key, F.explode("terms").alias("term")).groupBy(key, "term").count()
     weighed = (counted.join(weights, "term", "left")
                .withColumn("part", F.col("count") * F.coalesce("weight", F.lit(unseen))))
-    lengths = weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("length"))
-    return weighed.join(lengths, key).select(key, "term", (F.col("part") / F.col("length")).alias("part"))
+    # A text's own terms are gathered with its length, so they are weighed once and not joined with themselves.
+    whole = weighed.groupBy(key).agg(F.sqrt(F.sum(F.col("part") * F.col("part"))).alias("length"),
+                                     F.collect_list(F.struct("term", "part")).alias("terms"))
+    return (whole.select(key, "length", F.explode("terms").alias("at"))
+            .select(key, "at.term", (F.col("at.part") / F.col("length")).alias("part")))
 
 
 def _marks(vectors: DataFrame, most_terms: int | None = None) -> list[str]:

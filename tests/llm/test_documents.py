@@ -267,3 +267,11 @@ def test_shared_passages_are_compared_once(spark, monkeypatch):
     found = licences.match_licences(spark.createDataFrame(files, "path string, text string")).collect()
     assert {(r.path, r.licence) for r in found} == {(path, "Apache-2.0") for path, _ in files}
     assert compared["passage"] == 1
+
+
+def test_terms_are_weighed_once(spark):
+    texts = spark.createDataFrame([(1, ["a", "b", "b"]), (2, ["c"])], "passage int, terms array<string>")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 2.0)], "term string, weight double")
+    vectors = licences._vectors(texts, "passage", weights, 5.0)
+    assert {(r.passage, r.term): r.part for r in vectors.collect()} == pytest.approx({(1, "a"): 0.6, (1, "b"): 0.8, (2, "c"): 1.0})
+    assert vectors._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
