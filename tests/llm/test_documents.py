@@ -76,6 +76,19 @@ def test_language_spans_and_odd_texts(spark):
     assert language.identify_languages(docs, language.learn_languages(train.limit(0))).first().lang_pred == "und"
 
 
+def test_words_are_looked_up_a_few_texts_at_a_time(spark):
+    train = spark.createDataFrame([("the house of the man", "en"), ("το σπίτι του γέρου", "el")], "text string, lang string")
+    model = language.learn_languages(train)
+    texts = ["the house 12", None, "σπίτι the", ""] * 3
+    whole = language.WordScores(model)
+    places, sizes, lengths = whole.look_up(texts)
+    assert lengths.tolist() == [3, 0, 2, 0] * 3 and sizes.tolist() == [3, 5, 2, 5, 3] * 3
+    known = language.WordScores(model)
+    parts = [known.look_up(texts[at:at + 5]) for at in range(0, len(texts), 5)]
+    scores = known.table[np.concatenate([part[0] for part in parts])]
+    np.testing.assert_array_equal(scores, whole.table[places])
+
+
 def test_label_words_finds_the_best_path():
     draw = np.random.default_rng(4)
     lengths = np.array([0, 5, 1, 7])
