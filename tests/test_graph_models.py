@@ -87,6 +87,18 @@ def test_regression_reads_its_features_as_written(spark):
     assert scored.where("review_id IS NULL OR user_id IS NULL OR business_id IS NULL").isEmpty()
 
 
+def test_reviews_move_once_to_lose_copies_and_meet_reviewers(spark):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        ratings = models.rating_triples(fixtures.review(spark), fixtures.users(spark))
+        plan = ratings._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(broadcast, before)
+    assert plan.count("Exchange") == 2      # of reviews and of reviewers
+
+
 def test_factorization_predicts_every_held_out_review(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     ratings = models.rating_triples(t.review, t.users)
