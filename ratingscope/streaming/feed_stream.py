stream_business_running_average: compare review versions in Spark instead of Python

Symptom: the stream spent almost all its time in Python workers, one small pandas call for every review.
Evidence: over 0.01 GB of feed lines it took 12,449 CPU seconds a GB: Python 11,408, JVM 989, garbage collection 43. One stage, the stateful Python function, had 118 of 127 task seconds.
Fix: each batch joins its newest versions with those published before and writes the changes per business; earlier versions are a table beside these changes instead of state in memory. A stream started before this change needs a new sink and checkpoint.
Effect: at 1 GB of input CPU 2108 -> 298 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.18 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 11696 -> 522 s, shuffle 0.42 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.06 GB, longest task 66 -> 17 s, peak JVM execution memory of a task 68 -> 42 MB; with hot keys, at 1 GB of input CPU 2021 -> 317 s, shuffle 0.07 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.18 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 68 -> 36 MB.

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ratingscope.operators.feed import days_late, event_day, parse_feed
 from ratingscope.operators.ranking import top_k
@@ -33,7 +32,7 @@ from ratingscope.sources.jsonlines import classify_lines, record_columns
 from ratingscope.sources.tables import FEED_LINES
 from ratingscope.streaming import sinks
 from ratingscope.streaming.arrivals import line_sessions, merge_sessions, trust_on_arrival, trust_records
-from ratingscope.streaming.state import version_deltas
+from ratingscope.streaming.state import newest_version, version_deltas
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed lines at ``path`` (a Parquet file or folder) as a stream with the declared schema."""
@@ -140,9 +139,10 @@ def quarantine_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- running averages
 
-_VERSION_STATE = T.StructType([
-    T.StructField("t_us", T.LongType()), T.StructField("line_id", T.LongType()),
-    T.StructField("business_id", T.StringType()), T.StructField("stars", T.DoubleType()),
+_RATING_VERSION = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()),
+    T.StructField("stars", T.DoubleType()), T.StructField("line_id", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
 ])
 _DELTA = T.StructType([
     T.StructField("business_id", T.StringType()), T.StructField("d_reviews", T.LongType()),
@@ -155,24 +155,24 @@ def business_running_average(spark: SparkSession, feed: str | DataFrame, sink: s
                              trigger: dict | None = None) -> StreamingQuery:
     """Stream review lines into per-business count and sum deltas that net out edits.
 
-    State holds each review_id's newest version; an edit emits a retraction
-    of the old version and an insertion of the new one, and a re-sent line
-    nets to zero.  Each batch's deltas are pre-summed per business before
-    they are published.
+    An edit takes back the version it replaces and adds the new one, and a re-sent line changes nothing.  Earlier
+    versions are kept as a table beside the deltas, so none are held in memory between batches.  Each batch looks
+    its own reviews up there; :func:`compact_running_average` keeps that table short.
     """
-    versions = (review_versions(feed_stream(spark, feed, max_files_per_trigger))
-                .where(F.col("review_id").isNotNull())
-                .select("review_id", F.unix_micros("received_at").alias("t_us"), "line_id",
-                        "business_id", "stars"))
-    deltas = versions.groupBy("review_id").applyInPandasWithState(
-        version_deltas, _DELTA, _VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    versions = review_versions(feed_stream(spark, feed, max_files_per_trigger)).select(*_RATING_VERSION.fieldNames())
 
-    def per_business(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("business_id").agg(F.sum("d_reviews").alias("d_reviews"),
-                                                F.sum("d_stars").alias("d_stars"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Null ids leave here and not in the stream, where Spark would parse each line once more to find them.
+        newest = newest_version(batch.where(F.col("review_id").isNotNull())).persist()
+        try:
+            earlier = sinks.read_batches(batch.sparkSession, f"{sink}/versions", _RATING_VERSION)
+            sinks.publish_batch(version_deltas(newest, earlier), sink, batch_id)
+            # Only now: a batch replayed before its deltas are published must not find its own versions.
+            sinks.publish_batch(newest, f"{sink}/versions", batch_id)
+        finally:
+            newest.unpersist()
 
-    return run_to_end(deltas, checkpoint, sinks.batch_writer(sink, per_business), output_mode="append",
-                      trigger=trigger)
+    return run_to_end(versions, checkpoint, write, output_mode="append", trigger=trigger)
 
 
 def running_average_table(spark: SparkSession, sink: str) -> DataFrame:
@@ -348,21 +348,16 @@ def review_trust_table(spark: SparkSession, sink: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- compaction
 
-def _newest_version(rows: DataFrame) -> DataFrame:
-    fields = [c for c in rows.columns if c != "review_id"]
-    newest = F.max_by(F.struct(*fields), F.struct("received_at", "line_id"))
-    return rows.groupBy("review_id").agg(newest.alias("_r")).select("review_id", "_r.*")
-
-
 def compact_review_ingest(spark: SparkSession, sink: str) -> None:
     """Fold the review versions to one per review_id, and the quarantine batches, into snapshots."""
-    sinks.compact(spark, f"{sink}/versions", REVIEW_VERSION, _newest_version)
+    sinks.compact(spark, f"{sink}/versions", REVIEW_VERSION, newest_version)
     sinks.compact(spark, f"{sink}/quarantine", QUARANTINE, sinks.keep_all)
 
 
 def compact_running_average(spark: SparkSession, sink: str) -> None:
-    """Fold the per-business deltas into one summed row per business."""
+    """Fold the per-business deltas into one summed row per business, and the versions to one per review_id."""
     sinks.compact(spark, sink, _DELTA, sinks.sum_by("business_id", ["d_reviews", "d_stars"]))
+    sinks.compact(spark, f"{sink}/versions", _RATING_VERSION, newest_version)
 
 
 def compact_hourly_arrivals(spark: SparkSession, sink: str) -> None:

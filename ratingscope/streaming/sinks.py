@@ -75,7 +75,7 @@ def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
     if snapshot is not None:
         paths.append(snapshot)
     if not paths:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).limit(0)     # so that plans know it is empty and leave out its joins
     return spark.read.schema(full).parquet(*paths)
 
 

@@ -1,47 +1,35 @@
-"""Per-group state functions that run inside Python workers.
-
-They are pickled by value, so executors need no copy of this package
-installed to run them.
-"""
+"""What newly arrived versions of reviews change in the counts and sums of businesses."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ratingscope.functions import usable_stars
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
+ARRIVAL = ("received_at", "line_id")
 
 
-def _counted(business_id, stars) -> bool:
-    return business_id is not None and stars is not None and not np.isnan(stars)
+def newest_version(rows: DataFrame) -> DataFrame:
+    """One row per review_id: the version that arrived last, ties to the highest line_id."""
+    fields = [c for c in rows.columns if c != "review_id"]
+    newest = F.max_by(F.struct(*fields), F.struct(*ARRIVAL))
+    return rows.groupBy("review_id").agg(newest.alias("_r")).select("review_id", "_r.*")
 
 
-def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review_id: keep the newest version in state; emit count/sum deltas when it changes.
+def version_deltas(versions: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Count and star-sum changes per business, given one new version per review and all ``earlier`` versions.
 
-    Versions order by arrival time in microseconds, then line_id.
+    A version newer than every earlier one of its review is added and the one it replaces is taken back.  Any other
+    changes nothing, so a line sent again does not count again.
     """
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in batches:
-        for t_us, line_id, business_id, stars in zip(pdf["t_us"], pdf["line_id"], pdf["business_id"],
-                                                    pdf["stars"]):
-            candidate = (int(t_us), int(line_id), business_id, None if pd.isna(stars) else float(stars))
-            if best is None or candidate[:2] > best[:2]:
-                best = candidate
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = []
-    if old is not None and _counted(old[2], old[3]):
-        rows.append((old[2], -1, -old[3]))
-    if _counted(best[2], best[3]):
-        rows.append((best[2], 1, best[3]))
-    if rows:
-        yield pd.DataFrame(rows, columns=["business_id", "d_reviews", "d_stars"])
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def counted(times: int) -> Column:
+        return F.struct("business_id", F.lit(times).cast("long").alias("d_reviews"), (times * F.col("stars")).alias("d_stars"))
+
+    known = newest_version(earlier.join(versions.select("review_id"), "review_id", "left_semi"))
+    replaced = known.select("review_id", F.struct(*ARRIVAL).alias("_arrival"), counted(-1).alias("_replaced"))
+    changed = (versions.join(replaced, "review_id", "left")
+               .where(F.col("_arrival").isNull() | (F.struct(*ARRIVAL) > F.col("_arrival"))))
+    return (changed.select(F.explode(F.array(counted(1), "_replaced")).alias("_d")).select("_d.*")
+            .where(F.col("business_id").isNotNull() & usable_stars(F.col("d_stars")))
+            .groupBy("business_id").agg(F.sum("d_reviews").alias("d_reviews"), F.sum("d_stars").alias("d_stars")))

@@ -14,6 +14,7 @@ from ratingscope.streaming import batch_equivalents as be
 from ratingscope.streaming import feed_stream as fs
 from ratingscope.streaming.arrivals import merge_sessions
 from ratingscope.streaming.sinks import batch_folder, read_batches
+from ratingscope.streaming.state import version_deltas
 from tests import fixtures
 from tests.helpers import rows
 
@@ -93,6 +94,56 @@ def test_a_new_line_publishes_only_its_own_session(spark, tmp_path):
     assert fs.sessions_table(spark, sink).count() == 20      # the late line joined the session after it
 
 
+def averages(spark, sink: str) -> dict:
+    return {r.business_id: (r.reviews, r.avg_stars) for r in fs.running_average_table(spark, sink).collect()}
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_edits_replace_what_earlier_batches_counted(spark, tmp_path, compacted):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
+    append(spark, source, feed_line(0, "review", 10, review_id="r0", business_id="b0", stars=4),
+           feed_line(1, "review", 10, review_id="r1", business_id="b0", stars=2),
+           feed_line(2, "review", 10, review_id="r2", stars=2), feed_line(3, "review", 10, review_id="r3", business_id="b0"),
+           feed_line(4, "review", 10, business_id="b0", stars=1))
+    fs.business_running_average(spark, source, sink, checkpoint)
+    assert averages(spark, sink) == {"b0": (2, 3.0)}
+    if compacted:
+        fs.compact_running_average(spark, sink)
+    # r0 moves to another business, r1 comes again and once more as it was before, and r3 gets its stars.
+    append(spark, source, feed_line(5, "review", 20, review_id="r0", business_id="b1", stars=5),
+           feed_line(6, "review", 5, review_id="r1", business_id="b1", stars=1),
+           feed_line(1, "review", 10, review_id="r1", business_id="b0", stars=2),
+           feed_line(7, "review", 20, review_id="r3", business_id="b0", stars=3))
+    fs.business_running_average(spark, source, sink, checkpoint)
+    assert averages(spark, sink) == {"b0": (2, 2.5), "b1": (1, 5.0)}
+
+
+def test_a_batch_cut_off_between_its_tables_counts_once(spark, tmp_path, monkeypatch):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
+    append(spark, source, feed_line(0, "review", 0, review_id="r", business_id="b", stars=4))
+    publish_batch = fs.sinks.publish_batch
+
+    def stops_at_versions(df, folder, batch_id):
+        if folder.endswith("/versions"):
+            raise RuntimeError("stopped")
+        publish_batch(df, folder, batch_id)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(fs.sinks, "publish_batch", stops_at_versions)
+        fs.business_running_average(spark, source, sink, checkpoint)
+    fs.compact_running_average(spark, sink)
+    append(spark, source, feed_line(1, "review", 1, review_id="r", business_id="b", stars=2))
+    fs.business_running_average(spark, source, sink, checkpoint)
+    assert averages(spark, sink) == {"b": (1, 2.0)}
+
+
+def test_review_versions_are_compared_by_spark(spark):
+    versions = spark.createDataFrame([("r", "b", 4.0, 1, moment(0))], fs._RATING_VERSION)
+    plan = version_deltas(versions, versions)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    assert version_deltas(versions, versions).count() == 0
+
+
 def test_trust_follows_what_was_known_on_arrival(spark, tmp_path):
     source, sink, checkpoint = (str(tmp_path / name) for name in ("feed", "sink", "checkpoint"))
     good = {"user_id": "u3", "votes": {"useful": 1}, "review_count": 2, "average_stars": 3.0}
