@@ -25,14 +25,16 @@ def review_mart(review: DataFrame, business: DataFrame, users: DataFrame) -> Dat
     known = (business_profiles(business).join(states, "business_id")
              .select(F.col("business_id").alias("_business"), "name", "state", "categories"))
     trusted = trusted_reviewer_ids(users).select(F.col("user_id").alias("_user"), F.lit(True).alias("trusted"))
-    columns = ["review_id", "business_id", "user_id", "stars", "date"]
+    columns = ["review_id", "business_id", "stars", "date", "_user", "_signed"]
     # Copies go where the join with reviewers has gathered them, and the long columns of businesses come last:
-    # reviews move once for each join, and no further.
-    rated = (review.select(*columns, spread_null_key(F.col("user_id"), F.col("review_id")).alias("_user"))
-             .join(trusted, "_user", "left"))
-    return (unique_reviews(rated, *columns, "_user", "trusted")
-            .withColumn("_business", spread_null_key(F.col("business_id"), F.col("review_id")))
-            .join(known, "_business", "left")
+    # reviews move once for each join, and no further.  Each join looks reviews up among the distinct reviewers or
+    # businesses of its partition, which are few beside the reviews; a merge join would hold and sort the reviews.
+    rated = (review.withColumns({"_user": spread_null_key(F.col("user_id"), F.col("review_id")), "_signed": F.col("user_id").isNotNull()})
+             .select(*columns).join(trusted.hint("shuffle_hash"), "_user", "left"))
+    business_key = spread_null_key(F.col("business_id"), F.col("review_id"))
+    return (unique_reviews(rated, *columns, "trusted")
+            .withColumn("user_id", F.when(F.col("_signed"), F.col("_user")))
+            .join(known.hint("shuffle_hash"), business_key == F.col("_business"), "left")
             .select("review_id", "business_id", "user_id", "stars", "date", year_of(F.col("date")).alias("year"),
                     "name", "state", "categories", F.coalesce("trusted", F.lit(False)).alias("trusted")))
 

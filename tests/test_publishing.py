@@ -42,6 +42,19 @@ def test_mart_moves_reviews_once_for_each_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(_user" in line]) == 1
     assert "Exchange hashpartitioning(review_id" not in plan
+    # The one merge join is between the profiles and states of businesses: reviews are not sorted to be joined.
+    assert plan.count("ShuffledHashJoin") == 2 and plan.count("SortMergeJoin") == 1
+
+
+def test_mart_keeps_reviews_without_matches_and_copies_once(spark):
+    odd = [(None, None, 3.0, "2013-01-01"), ("bX", None, None, None), (None, "u1", 2.0, ""), ("b1", "uX", 1.0, "2013")]
+    reviews = fixtures.review(spark, odd)
+    mart = publishing.review_mart(reviews.union(reviews), fixtures.business(spark), fixtures.users(spark))
+    assert rows(mart.select(reviews.columns)) == rows(reviews)
+    found = {r.review_id: (r.year, r.name, r.state, r.categories, r.trusted) for r in mart.collect()}
+    assert [found[f"r{i}"] for i in range(21, 25)] == [
+        ("2013", None, None, None, False), (None, None, None, None, False), (None, None, None, None, True),
+        ("2013", "Alpha", "AZ", ["Gifts", "Watches"], False)]
 
 
 def test_places_in_large_groups(spark):
