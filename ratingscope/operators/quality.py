@@ -7,12 +7,12 @@ hashed into a single partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions import is_number, iso_day
@@ -23,16 +23,23 @@ def spread_null_key(key: Column, salt: Column) -> Column:
     return F.coalesce(key, F.concat(F.lit("\u0000"), salt.cast("string")))
 
 
-def unique_reviews(review: DataFrame, *columns: str) -> DataFrame:
+def unique_reviews(review: DataFrame, *columns: str, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Reviews taken once per review_id, projected to ``columns`` first.
 
     Rows that share a review_id are copies, so a distinct over the projected
     columns keeps one row per review; unlike keeping the first row per id it
     runs as a hash aggregation with map-side de-duplication rather than a
     sort of every review.
+
+    Reviews that were dealt out ``dealt_by`` some of the columns already lie beside their copies.  They are sorted
+    instead, by those columns first, which holds them in memory once and leaves them in order for what follows.
     """
     cols = ["review_id", *[c for c in columns if c != "review_id"]]
-    return review.select(*cols).distinct()
+    if not dealt_by:
+        return review.select(*cols).distinct()
+    alike = [*dealt_by, *[c for c in cols if c not in dealt_by]]
+    copy = F.row_number().over(Window.partitionBy(*alike).orderBy("review_id"))
+    return review.select(*cols, copy.alias("_copy")).where(F.col("_copy") == 1).drop("_copy")
 
 
 def dedupe_reviews(review: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ratingscope.operators import business as biz
-from ratingscope.operators import ranking, ratings, reviewers
+from ratingscope.operators import ranking, ratings, reviewers, stats
 from ratingscope.plans import tasks
 from ratingscope.sources import sinks
 from ratingscope.sources.jsonlines import read_json_records
+from ratingscope.sources.tables import REVIEW
 from tests import fixtures
 from tests.helpers import rows
 
@@ -172,3 +173,14 @@ def test_null_category_elements_are_dropped(spark):
 def test_trusted_reviews_not_multiplied_by_repeated_users(spark):
     kept = reviewers.trusted_reviews(fixtures.review(spark), fixtures.users(spark))
     assert kept.where("user_id = 'u2'").count() == 4
+
+
+def test_reviewer_activity_with_copies_and_missing_fields(spark):
+    nan = float("nan")
+    found = [("r1", "b1", "u1", 5.0, "2012-01-01"), ("r2", "b1", "u1", 2.0, "2010-02-30"), ("r3", "b2", "u1", None, "2014-05-05"),
+             ("r4", None, "u1", nan, None), ("r5", None, "u1", 2.0, "2011-07-07"), ("r6", None, "u2", nan, "n/a"),
+             ("r7", "b1", None, 4.0, "2012-01-01"), ("r8", "b1", "u3", nan, None)]
+    reviews = spark.createDataFrame(found * 3, REVIEW)
+    assert {tuple(r) for r in stats.user_review_activity(reviews).collect()} == {
+        ("u1", 5, 2, 3.0, "2011", "2014"), ("u2", 1, 0, None, None, None), ("u3", 1, 1, None, None, None)}
+    assert stats.user_review_activity(reviews.limit(0)).collect() == []
